@@ -37,14 +37,19 @@ def partition_path(root: str, column: str, value) -> str:
     return f"{root.rstrip('/')}/{column}={_partition_text(value)}"
 
 
-def write_partition(df: DataFrame, root: str, column: str, value) -> None:
-    """Replace partition ``column=value`` of the table at ``root`` with ``df``.
+def write_partition(df: DataFrame, root: str, column: str | dict, value=None) -> None:
+    """Replace one partition of the table at ``root`` with ``df``.
 
-    ``df`` may still carry the partition column; it is dropped because the
-    folder name holds it.
+    The partition is ``column=value``, or nested folders for a dict of
+    partition columns and values. ``df`` may still carry the partition
+    columns; they are dropped because the folder names hold them.
     """
-    content = df.drop(column) if column in df.columns else df
-    content.write.mode("overwrite").parquet(partition_path(root, column, value))
+    values = column if isinstance(column, dict) else {column: value}
+    path = root.rstrip("/")
+    for name, val in values.items():
+        path = partition_path(path, name, val)
+    content = df.drop(*[c for c in values if c in df.columns])
+    content.write.mode("overwrite").parquet(path)
 
 
 def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

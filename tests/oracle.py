@@ -14,6 +14,9 @@ TABLES = ("player_seasons", "games", "game_details", "teams", "devices", "web_ev
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
+    con.execute(
+        "CREATE MACRO epoch_us(t) AS CAST(date_diff('microsecond', TIMESTAMP '1970-01-01', t) AS BIGINT)"
+    )
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
