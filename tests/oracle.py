@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 
@@ -26,6 +27,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def norm(value):
     if value is None:
         return None
+    if isinstance(value, str) and value.startswith("{"):
+        try:
+            parsed = json.loads(value)
+        except ValueError:
+            return value
+        return tuple(sorted((k, norm(v)) for k, v in parsed.items()))
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
