@@ -245,3 +245,7 @@ DAILY_DISTINCT_USERS_SQL = """
 SELECT CAST(event_time AS DATE) AS date, COUNT(DISTINCT user_id) AS approx_users
 FROM web_events GROUP BY 1
 """
+
+USERS_CUMULATED_STEP_SQL = (
+    "SELECT * FROM (" + USERS_CUMULATED_SNAPSHOT_SQL + ") s WHERE date = DATE '2025-01-31'"
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,11 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and job tables.
 
     Jobs store their tables and progress logs below it so that every executor
-    can read them and a lost executor loses nothing.
+    can read them and a lost executor loses nothing. A cluster must name it
+    (``spark.checkpoint.dir``); only a single-machine ``local`` session gets a
+    fresh folder of its own when none is set.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="tablewright-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
     if not root:
