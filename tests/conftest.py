@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from tablewright.session import build_session
+from tablewright.session import build_session, new_store
 
 
 def data_root() -> str:
@@ -41,4 +41,4 @@ def odd() -> str:
 
 @pytest.fixture()
 def store(spark) -> str:
-    return tempfile.mkdtemp(prefix="tw-store-", dir=spark.sparkContext.getCheckpointDir())
+    return new_store(spark, "test")
