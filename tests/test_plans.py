@@ -39,12 +39,13 @@ def test_no_python_or_products(spark, sf0001, job):
 
 
 def test_day_filter_reaches_scan(spark, sf0001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(web_activity.activity_bitmask(spark, sf0001))
     pushed = plan[plan.index("PushedFilters:"):]
     pushed = pushed[: pushed.index("ReadSchema")]
     assert "IsNotNull(user_id)" in pushed
     assert "GreaterThanOrEqual(event_time,2025-01-01T00:00)" in pushed
-    assert "LessThan(event_time" in pushed
+    assert "LessThan(event_time,2025-02-01T00:00)" in pushed
 
 
 def test_scan_reads_only_needed_columns(spark, sf0001):
