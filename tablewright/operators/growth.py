@@ -156,7 +156,12 @@ def state_counts(snapshots: DataFrame, state: str = "daily_active_state") -> Dat
 
 def retention_curve(snapshots: DataFrame, active_states=ACTIVE_STATES) -> DataFrame:
     """Share of users active N days after their first activity, by starting weekday."""
-    active = F.col("daily_active_state").isin(*active_states)
+    return retention_by_state(snapshots, "daily_active_state", active_states)
+
+
+def retention_by_state(snapshots: DataFrame, state: str, active_states=ACTIVE_STATES) -> DataFrame:
+    """Retention curve over any state column (daily or weekly)."""
+    active = F.col(state).isin(*active_states)
     return (
         snapshots.groupBy(
             sunday_dow("first_active_date").alias("dow"),
@@ -165,3 +170,32 @@ def retention_curve(snapshots: DataFrame, active_states=ACTIVE_STATES) -> DataFr
         .agg(F.count_if(active).alias("number_active"), F.count(F.lit(1)).alias("n_users"))
         .withColumn("pct_active", F.col("number_active") / F.col("n_users"))
     )
+
+
+def accounting_identity(snapshots: DataFrame) -> DataFrame:
+    """Per day, active users against yesterday's active plus New and Resurrected minus Churned.
+
+    ``gap`` is zero on every day when the daily states are consistent. The
+    per-day counts come from one aggregate; the day-to-day comparison runs
+    on one row per day.
+    """
+    state = F.col("daily_active_state")
+    per_day = snapshots.groupBy("date").agg(
+        F.count_if(state.isin(*ACTIVE_STATES)).alias("active"),
+        F.count_if(state == "New").alias("new"),
+        F.count_if(state == "Resurrected").alias("resurrected"),
+        F.count_if(state == "Churned").alias("churned"),
+    )
+    prev = per_day.select(F.date_add("date", 1).alias("date"), F.col("active").alias("active_before"))
+    joined = per_day.join(prev, "date", "left")
+    before = F.coalesce(F.col("active_before"), F.lit(0))
+    expected = before + F.col("new") + F.col("resurrected") - F.col("churned")
+    return joined.select(
+        "date",
+        "active",
+        before.alias("active_before"),
+        "new",
+        "resurrected",
+        "churned",
+        (F.col("active") - expected).alias("gap"),
+    )

@@ -133,6 +133,16 @@ def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.retention_curve(growth_snapshots(spark, source_dir))
 
 
+def weekly_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users weekly-active N days after first being seen, by starting weekday."""
+    return ops.retention_by_state(growth_snapshots(spark, source_dir), "weekly_active_state")
+
+
+def growth_accounting_identity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily check that active users move only through New, Resurrected and Churned."""
+    return ops.accounting_identity(growth_snapshots(spark, source_dir))
+
+
 # Relational statement of the snapshots: every (user, day) from the first
 # active date, with the states derived from the latest active date before it.
 GROWTH_SNAPSHOTS_SQL = """
@@ -210,3 +220,27 @@ RETENTION_CURVE_SQL = (
     + GROWTH_SNAPSHOTS_SQL
     + ") s GROUP BY 1, 2"
 )
+
+WEEKLY_RETENTION_CURVE_SQL = (
+    "SELECT CAST(dayofweek(first_active_date) AS INTEGER) AS dow, "
+    "CAST(date - first_active_date AS INTEGER) AS days_since_first_active, "
+    "COUNT(*) FILTER (WHERE weekly_active_state IN ('New', 'Retained', 'Resurrected')) "
+    "AS number_active, COUNT(*) AS n_users, "
+    "COUNT(*) FILTER (WHERE weekly_active_state IN ('New', 'Retained', 'Resurrected')) "
+    "/ COUNT(*) AS pct_active FROM ("
+    + GROWTH_SNAPSHOTS_SQL
+    + ") s GROUP BY 1, 2"
+)
+
+GROWTH_ACCOUNTING_IDENTITY_SQL = (
+    "WITH d AS (SELECT date, "
+    "COUNT(*) FILTER (WHERE daily_active_state IN ('New', 'Retained', 'Resurrected')) AS active, "
+    "COUNT(*) FILTER (WHERE daily_active_state = 'New') AS new, "
+    "COUNT(*) FILTER (WHERE daily_active_state = 'Resurrected') AS resurrected, "
+    "COUNT(*) FILTER (WHERE daily_active_state = 'Churned') AS churned FROM ("
+    + GROWTH_SNAPSHOTS_SQL
+    + ") s GROUP BY date) "
+    "SELECT d.date, d.active, COALESCE(p.active, 0) AS active_before, d.new, d.resurrected, "
+    "d.churned, d.active - (COALESCE(p.active, 0) + d.new + d.resurrected - d.churned) AS gap "
+    "FROM d LEFT JOIN d p ON p.date + 1 = d.date"
+)

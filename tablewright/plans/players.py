@@ -214,6 +214,12 @@ def players_scd_incremental_literal(
     return scd.scd2_incremental_literal(prev, _snapshot_at(spark, source_dir, as_of), as_of)
 
 
+def players_scd_current(spark: SparkSession, source_dir: str, as_of: int = LAST_SEASON) -> DataFrame:
+    """The current view of the type-2 table: each player's open interval as of ``as_of``."""
+    snaps = player_snapshots(spark, source_dir, FIRST_SEASON, as_of)
+    return scd.scd2_backfill(snaps, as_of).where(F.col("end_season") == as_of)
+
+
 def players_scd_season_loop(
     spark: SparkSession,
     source_dir: str,
@@ -405,3 +411,7 @@ PLAYERS_SCD_BACKFILL_LITERAL_SQL = (
     + _SNAPSHOT_STATES_SQL.replace("@AS_OF@", "2021")
     + ") t"
 )
+
+PLAYERS_SCD_CURRENT_SQL = (
+    "SELECT * FROM (" + PLAYERS_SCD_INCREMENTAL_SQL + ") t WHERE end_season = 2022"
+)

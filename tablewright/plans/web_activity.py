@@ -249,3 +249,20 @@ FROM web_events GROUP BY 1
 USERS_CUMULATED_STEP_SQL = (
     "SELECT * FROM (" + USERS_CUMULATED_SNAPSHOT_SQL + ") s WHERE date = DATE '2025-01-31'"
 )
+
+ACTIVITY_BITMASK_LITERAL_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d
+  FROM web_events
+  WHERE user_id IS NOT NULL
+    AND CAST(event_time AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-01-31'
+), single AS (
+  SELECT user_id, MIN(d) AS d, COUNT(*) AS n FROM active GROUP BY user_id
+)
+SELECT user_id,
+       CASE WHEN n = 1 AND DATE '2025-01-31' - d BETWEEN 1 AND 32
+            THEN CAST(1 AS BIGINT) << (32 - (DATE '2025-01-31' - d)) ELSE 0 END AS mask,
+       lpad(bin(CASE WHEN n = 1 AND DATE '2025-01-31' - d BETWEEN 1 AND 32
+            THEN CAST(1 AS BIGINT) << (32 - (DATE '2025-01-31' - d)) ELSE 0 END), 32, '0') AS bits
+FROM single
+"""

@@ -12,6 +12,10 @@ CASES = [
     (web_activity.users_cumulated_backfill, web_activity.USERS_CUMULATED_SNAPSHOT_SQL),
     (web_activity.activity_bitmask, web_activity.ACTIVITY_BITMASK_SQL),
     (web_activity.activity_flags, web_activity.ACTIVITY_FLAGS_SQL),
+    (web_activity.activity_bitmask_literal, web_activity.ACTIVITY_BITMASK_LITERAL_SQL),
+    (growth.weekly_retention_curve, growth.WEEKLY_RETENTION_CURVE_SQL),
+    (growth.growth_accounting_identity, growth.GROWTH_ACCOUNTING_IDENTITY_SQL),
+    (players.players_scd_current, players.PLAYERS_SCD_CURRENT_SQL),
     (web_activity.activity_flags_literal, web_activity.ACTIVITY_FLAGS_LITERAL_SQL),
     (web_activity.active_user_counts_by_day, web_activity.ACTIVE_USER_COUNTS_SQL),
     (players.players_cumulate_step, players.PLAYERS_CUMULATE_STEP_SQL),

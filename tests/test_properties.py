@@ -158,3 +158,23 @@ def test_key_checks_report_copies(spark):
     summary = quality.key_summary(df, ["k"], "t").first()
     assert (summary.n_rows, summary.null_key_rows, summary.repeated_keys, summary.surplus_rows, summary.differing_keys) == (5, 1, 2, 2, 1)
     assert cumulative.STATIC_ATTRS
+
+
+def test_identity_gap_is_zero(spark, sf001):
+    gaps = growth_plans.growth_accounting_identity(spark, sf001)
+    assert gaps.count() == 31
+    assert gaps.where("gap != 0").count() == 0
+
+
+def test_approx_distinct_within_five_percent(spark, sf001):
+    approx = {r.date: r.approx_users for r in web_activity.daily_distinct_users_approx(spark, sf001).collect()}
+    events = read_table(spark, sf001, "web_events")
+    exact = {
+        r.date: r.n
+        for r in events.groupBy(F.to_date("event_time").alias("date"))
+        .agg(F.count_distinct("user_id").alias("n"))
+        .collect()
+    }
+    assert set(approx) == set(exact)
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n
