@@ -32,23 +32,20 @@ def test_growth_step_equals_backfill(spark, sf0001):
 
 def test_growth_accounting_identity(spark, sf001):
     snaps = growth.growth_backfill(_active(spark, sf001), common.MONTH_END)
-    by_day = {
-        (r.date, r.daily_active_state): r.n_users
-        for r in growth.state_counts(snaps).collect()
-    }
-    for weekly in (False, True):
-        state = "weekly_active_state" if weekly else "daily_active_state"
+    active_states = ("New", "Retained", "Resurrected")
+    for state in ("daily_active_state", "weekly_active_state"):
         counts = {(r.date, r[state]): r.n_users for r in growth.state_counts(snaps, state).collect()}
-        active_states = ("New", "Retained", "Resurrected")
+        assert counts
         for day in common.days(dt.date(2025, 1, 2), common.MONTH_END):
             prev = day - dt.timedelta(days=1)
-            if weekly:
-                continue
             active_now = sum(counts.get((day, s), 0) for s in active_states)
             active_before = sum(counts.get((prev, s), 0) for s in active_states)
-            delta = counts.get((day, "New"), 0) + counts.get((day, "Resurrected"), 0) - counts.get((day, "Churned"), 0)
-            assert active_now == active_before + delta
-    assert by_day
+            delta = (
+                counts.get((day, "New"), 0)
+                + counts.get((day, "Resurrected"), 0)
+                - counts.get((day, "Churned"), 0)
+            )
+            assert active_now == active_before + delta, (state, day)
 
 
 def test_datelist_step_equals_backfill(spark, sf0001):
