@@ -211,3 +211,18 @@ def test_journey_worked_case(spark):
     second = 1_000_000
     assert got == {("/b", "/a"): 60 * second, ("/a", "/b"): 240 * second, ("/a", "/a"): 300 * second,
                    ("/c", "/a"): 300 * second, ("/c", "/b"): 240 * second}
+
+
+def test_first_per_key_uses_the_ordering(spark):
+    from tablewright.operators.dedup import drop_copies, first_per_key
+
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (1, 2, "b"), (2, 5, "x"), (2, 5, "x")], "k int, tie int, v string")
+    got = sorted(tuple(r) for r in first_per_key(df, ["k"], ["tie"]).collect())
+    assert got == [(1, 1, "a"), (2, 5, "x")]
+    assert drop_copies(df.where("k = 2"), ["k"]).count() == 1
+    try:
+        first_per_key(df, ["k"], [])
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("an empty ordering must be rejected")
