@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import (
@@ -155,40 +155,56 @@ def activity_flags(masks: DataFrame, user: str = "user_id") -> DataFrame:
     )
 
 
+# Window lengths of the active-user counts, in days ending on the counted day.
+COUNT_WINDOWS = (("daily_active", 1), ("weekly_active", 7), ("monthly_active", 32))
+
+
 def active_user_counts(
     active: DataFrame, start: dt.date, end: dt.date, user: str = "user_id"
 ) -> DataFrame:
     """Daily, weekly (7-day) and monthly (32-day) active users for each day.
 
-    Each user contributes one row per day from their first activity; the
-    window tests run on the row's date list and the count is a map-side
-    combined aggregate by date. Days without any user get zeros.
+    A user is counted on day D by a window of length w when some active date
+    d has d <= D < d + w. Each active date therefore opens the user's window
+    at d and closes it at d + w, or earlier at the user's next active date,
+    which takes over. So each user contributes one +1 and one -1 per active
+    date and window, nothing per idle day; the deltas are summed per day on
+    the map side and a running sum per window kind gives the counts. Days
+    without any user get zeros.
     """
     per_user = user_active_dates(active, user)
-    rows = per_user.select(
-        "dates", F.explode(F.sequence(first_element("dates"), F.lit(end))).alias("date")
-    )
-
-    def seen_within(days: int) -> Column:
-        return F.exists(
-            "dates", lambda d: (d <= F.col("date")) & (d >= F.date_sub(F.col("date"), days))
+    spans = per_user.select(
+        F.inline(
+            F.transform(
+                "dates",
+                lambda d, i: F.struct(
+                    d.alias("day"), F.try_element_at("dates", i + 2).alias("next_day")
+                ),
+            )
         )
-
-    counts = rows.groupBy("date").agg(
-        F.count_if(F.array_contains("dates", F.col("date"))).alias("daily_active"),
-        F.count_if(seen_within(6)).alias("weekly_active"),
-        F.count_if(seen_within(31)).alias("monthly_active"),
     )
+    deltas = []
+    for kind, width in COUNT_WINDOWS:
+        close = F.least(F.date_add("day", width), F.coalesce("next_day", F.date_add("day", width)))
+        deltas.append(F.struct(F.lit(kind).alias("kind"), F.col("day").alias("day"), F.lit(1).alias("delta")))
+        deltas.append(F.struct(F.lit(kind).alias("kind"), close.alias("day"), F.lit(-1).alias("delta")))
+    changes = spans.select(F.inline(F.array(*deltas))).where(F.col("day") <= F.lit(end))
     spark = active.sparkSession
-    calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")
+    n_days = (end - start).days + 1
+    zeros = spark.range(n_days).select(
+        F.explode(F.array(*[F.lit(k) for k, _ in COUNT_WINDOWS])).alias("kind"),
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"),
+        F.lit(0).alias("delta"),
     )
-    zero = F.lit(0).cast("long")
-    return calendar.join(counts, "date", "left").select(
-        "date",
-        F.coalesce("daily_active", zero).alias("daily_active"),
-        F.coalesce("weekly_active", zero).alias("weekly_active"),
-        F.coalesce("monthly_active", zero).alias("monthly_active"),
+    per_day = changes.unionByName(zeros).groupBy("kind", "day").agg(F.sum("delta").alias("delta"))
+    running = Window.partitionBy("kind").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    counts = per_day.where(F.col("day") >= F.lit(start)).withColumn(
+        "n", F.sum("delta").over(running).cast("long")
+    )
+    return counts.groupBy(F.col("day").alias("date")).agg(
+        *[F.max(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k, _ in COUNT_WINDOWS]
     )
 
 
