@@ -30,14 +30,6 @@ from tablewright.functions import concat_arrays, first_element, last_element, su
 from tablewright.operators.activity import user_active_dates, users_active_on
 
 ACTIVE_STATES = ("New", "Retained", "Resurrected")
-SNAPSHOT_COLUMNS = (
-    "first_active_date",
-    "last_active_date",
-    "daily_active_state",
-    "weekly_active_state",
-    "dates_active",
-    "date",
-)
 
 
 def daily_state(is_new: Column, is_active: Column, gap: Column) -> Column:

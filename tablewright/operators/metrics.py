@@ -13,9 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-METRIC_COLUMNS = ("month_start", "metric_name", "metric_array")
-
-
 def month_hits(
     events: DataFrame,
     month_start: dt.date,

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tablewright.operators import activity, cumulative, growth, metrics, quality
+from tablewright.operators import activity, growth, metrics, quality
 from tablewright.plans import common, graph, growth as growth_plans, players, site_metrics, web_activity
 from tablewright.sources import read_table, upsert, write_partition
 
@@ -154,7 +154,6 @@ def test_key_checks_report_copies(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
     summary = quality.key_summary(df, ["k"], "t").first()
     assert (summary.n_rows, summary.null_key_rows, summary.repeated_keys, summary.surplus_rows, summary.differing_keys) == (5, 1, 2, 2, 1)
-    assert cumulative.STATIC_ATTRS
 
 
 def test_identity_gap_is_zero(spark, sf001):

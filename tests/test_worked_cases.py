@@ -93,10 +93,11 @@ def test_scd_change_to_null_is_a_change(spark):
 
 
 def _details(spark, rows):
+    """Box-score lines ``(game, player, team abbreviation, points)``; one team id for all."""
     return spark.createDataFrame(
-        [(g, p, t, "T" + t if t else None, pts) for g, p, t, pts in rows],
-        "game_id bigint, player_id bigint, team_id string, team_abbreviation string, pts int",
-    ).withColumn("team_id", F.lit(1).cast("bigint"))
+        [(g, p, 1, team, pts) for g, p, team, pts in rows],
+        "game_id bigint, player_id bigint, team_id bigint, team_abbreviation string, pts int",
+    )
 
 
 def test_pair_edges_worked_case(spark):
