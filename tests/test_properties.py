@@ -174,3 +174,23 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert set(approx) == set(exact)
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n
+
+
+def test_season_load_touches_only_its_partition(spark, sf0001, store):
+    from tablewright.plans import facts
+
+    full = _rows(facts.fact_game_details_build(spark, sf0001, store=store))
+    loaded = facts.fact_game_details_season_load(spark, sf0001, season=2022, store=store)
+    assert loaded.count() > 0
+    schema = facts._fact(spark, sf0001).schema
+    after = _rows(spark.read.schema(schema).parquet(store).select(*schema.fieldNames()))
+    assert after == full
+
+
+def test_step_rerun_replaces_only_its_partition(spark, sf0001, store):
+    players.players_cumulate_tiered_step(spark, sf0001, season=2021, store=store)
+    first = _rows(players.players_cumulate_tiered_step(spark, sf0001, season=2022, store=store))
+    before_2021 = spark.read.parquet(store).where("current_season = 2021").count()
+    again = _rows(players.players_cumulate_tiered_step(spark, sf0001, season=2022, store=store))
+    assert first == again
+    assert spark.read.parquet(store).where("current_season = 2021").count() == before_2021
