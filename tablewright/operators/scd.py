@@ -186,3 +186,22 @@ def scd2_incremental_literal(
         F.when(~matched, F.array(fresh)).otherwise(none),
     )
     return hist.unionByName(joined.select(key, F.inline(records)))
+
+
+def scd2_expand(
+    intervals: DataFrame,
+    key: str = "player_name",
+    tracked: Sequence[str] = TRACKED,
+    period: str = "current_season",
+) -> DataFrame:
+    """Expand each interval back into one row per period it covers.
+
+    The inverse of ``scd2_backfill`` over dense snapshots: the result equals
+    the snapshots' tracked columns, which makes it the check for a stored
+    type-2 table.
+    """
+    return intervals.select(
+        key,
+        F.explode(F.sequence("start_season", "end_season")).alias(period),
+        *tracked,
+    )

@@ -220,6 +220,12 @@ def players_scd_current(spark: SparkSession, source_dir: str, as_of: int = LAST_
     return scd.scd2_backfill(snaps, as_of).where(F.col("end_season") == as_of)
 
 
+def players_scd_expand(spark: SparkSession, source_dir: str, as_of: int = 2021) -> DataFrame:
+    """The type-2 table as of ``as_of`` expanded back into one row per player and season."""
+    snaps = player_snapshots(spark, source_dir, FIRST_SEASON, as_of)
+    return scd.scd2_expand(scd.scd2_backfill(snaps, as_of))
+
+
 def players_scd_season_loop(
     spark: SparkSession,
     source_dir: str,
@@ -415,3 +421,5 @@ PLAYERS_SCD_BACKFILL_LITERAL_SQL = (
 PLAYERS_SCD_CURRENT_SQL = (
     "SELECT * FROM (" + PLAYERS_SCD_INCREMENTAL_SQL + ") t WHERE end_season = 2022"
 )
+
+PLAYERS_SCD_EXPAND_SQL = _SNAPSHOT_STATES_SQL.replace("@AS_OF@", "2021")

@@ -16,6 +16,8 @@ CASES = [
     (growth.weekly_retention_curve, growth.WEEKLY_RETENTION_CURVE_SQL),
     (growth.growth_accounting_identity, growth.GROWTH_ACCOUNTING_IDENTITY_SQL),
     (players.players_scd_current, players.PLAYERS_SCD_CURRENT_SQL),
+    (players.players_scd_expand, players.PLAYERS_SCD_EXPAND_SQL),
+    (facts.game_details_malformed_minutes, facts.GAME_DETAILS_MALFORMED_MINUTES_SQL),
     (web_activity.activity_flags_literal, web_activity.ACTIVITY_FLAGS_LITERAL_SQL),
     (web_activity.active_user_counts_by_day, web_activity.ACTIVE_USER_COUNTS_SQL),
     (players.players_cumulate_step, players.PLAYERS_CUMULATE_STEP_SQL),
