@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import concat_arrays, first_element, last_element, sunday_dow
@@ -151,6 +151,52 @@ def retention_curve(snapshots: DataFrame, active_states=ACTIVE_STATES) -> DataFr
     return retention_by_state(snapshots, "daily_active_state", active_states)
 
 
+def retention_from_activity(
+    active: DataFrame, start: dt.date, end: dt.date, user: str = "user_id"
+) -> DataFrame:
+    """The daily retention curve straight from active dates, without per-day snapshots.
+
+    A user first seen on f is in the curve at every offset s from 0 to
+    ``end - f`` and active at s exactly when one of their dates is f + s (the
+    daily states New, Retained and Resurrected are the active days). So the
+    active counts come from one row per active date, and the user counts from
+    one row per user followed by a suffix sum over at most 7 x period-length
+    (weekday, offset) cells. Equals ``retention_curve`` of the daily snapshots.
+    """
+    per_user = user_active_dates(active.where(F.col("active_date") <= F.lit(end)), user).select(
+        sunday_dow(first_element("dates")).alias("dow"),
+        F.datediff(F.lit(end), first_element("dates")).alias("span"),
+        F.transform("dates", lambda d: F.datediff(d, first_element("dates"))).alias("offsets"),
+    )
+    actives = per_user.select("dow", F.explode("offsets").alias("s"), F.lit(1).alias("a"), F.lit(0).alias("u"))
+    spans = per_user.select("dow", F.col("span").alias("s"), F.lit(0).alias("a"), F.lit(1).alias("u"))
+    n_offsets = (end - start).days + 1
+    spark = active.sparkSession
+    zeros = spark.range(n_offsets).select(
+        F.explode(F.sequence(F.lit(0), F.lit(6))).alias("dow"),
+        F.col("id").cast("int").alias("s"),
+        F.lit(0).alias("a"),
+        F.lit(0).alias("u"),
+    )
+    cells = (
+        actives.unionByName(spans)
+        .unionByName(zeros)
+        .groupBy("dow", "s")
+        .agg(F.sum("a").cast("long").alias("number_active"), F.sum("u").alias("_ending"))
+    )
+    later = Window.partitionBy("dow").orderBy(F.col("s").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    curve = cells.withColumn("n_users", F.sum("_ending").over(later).cast("long"))
+    return curve.where(F.col("n_users") > 0).select(
+        F.col("dow").cast("int").alias("dow"),
+        F.col("s").cast("int").alias("days_since_first_active"),
+        "number_active",
+        "n_users",
+        (F.col("number_active") / F.col("n_users")).alias("pct_active"),
+    )
+
+
 def retention_by_state(snapshots: DataFrame, state: str, active_states=ACTIVE_STATES) -> DataFrame:
     """Retention curve over any state column (daily or weekly)."""
     active = F.col(state).isin(*active_states)

@@ -128,9 +128,18 @@ def weekly_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.state_counts(growth_snapshots(spark, source_dir), "weekly_active_state")
 
 
-def retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of users active N days after first being seen, by starting weekday."""
-    return ops.retention_curve(growth_snapshots(spark, source_dir))
+def retention_curve(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+) -> DataFrame:
+    """Share of users active N days after first being seen, by starting weekday.
+
+    Computed from active dates directly; equal to the curve over the daily
+    growth snapshots, without materialising a row per user and day.
+    """
+    return ops.retention_from_activity(web_activity(spark, source_dir, start, end), start, end)
 
 
 def weekly_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:

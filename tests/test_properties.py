@@ -194,3 +194,10 @@ def test_step_rerun_replaces_only_its_partition(spark, sf0001, store):
     again = _rows(players.players_cumulate_tiered_step(spark, sf0001, season=2022, store=store))
     assert first == again
     assert spark.read.parquet(store).where("current_season = 2021").count() == before_2021
+
+
+def test_retention_from_activity_equals_snapshot_curve(spark, sf001):
+    active = _active(spark, sf001)
+    direct = growth.retention_from_activity(active, START, common.MONTH_END)
+    via_snapshots = growth.retention_curve(growth.growth_backfill(active, common.MONTH_END))
+    assert _rows(direct) == _rows(via_snapshots)
