@@ -168,8 +168,13 @@ def retention_from_activity(
         F.datediff(F.lit(end), first_element("dates")).alias("span"),
         F.transform("dates", lambda d: F.datediff(d, first_element("dates"))).alias("offsets"),
     )
-    actives = per_user.select("dow", F.explode("offsets").alias("s"), F.lit(1).alias("a"), F.lit(0).alias("u"))
-    spans = per_user.select("dow", F.col("span").alias("s"), F.lit(0).alias("a"), F.lit(1).alias("u"))
+    marks = F.concat(
+        F.transform(
+            "offsets", lambda o: F.struct(o.alias("s"), F.lit(1).alias("a"), F.lit(0).alias("u"))
+        ),
+        F.array(F.struct(F.col("span").alias("s"), F.lit(0).alias("a"), F.lit(1).alias("u"))),
+    )
+    per_cell = per_user.select("dow", F.inline(marks))
     n_offsets = (end - start).days + 1
     spark = active.sparkSession
     zeros = spark.range(n_offsets).select(
@@ -179,8 +184,7 @@ def retention_from_activity(
         F.lit(0).alias("u"),
     )
     cells = (
-        actives.unionByName(spans)
-        .unionByName(zeros)
+        per_cell.unionByName(zeros)
         .groupBy("dow", "s")
         .agg(F.sum("a").cast("long").alias("number_active"), F.sum("u").alias("_ending"))
     )
