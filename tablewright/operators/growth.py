@@ -201,6 +201,91 @@ def retention_from_activity(
     )
 
 
+GROWTH_STATES = ("New", "Retained", "Resurrected", "Churned", "Stale")
+
+
+def state_counts_from_activity(
+    active: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    weekly: bool = False,
+    user: str = "user_id",
+) -> DataFrame:
+    """Users per date and growth state straight from active dates.
+
+    Each active date d (previous active date p, next one n) fixes the state
+    of d itself, and the idle stretch after it until n splits into day ranges:
+    daily, Churned on d + 1 and Stale after; weekly, Retained on d + 1 to
+    d + 6, Churned on d + 7 and Stale after. Every range becomes a +1 and a -1
+    at its ends and a running sum per state gives the counts, so a user adds
+    a few rows per active date instead of one row per day. Equals
+    ``state_counts`` of the snapshots; states absent on a date have no row.
+    """
+    limit = F.lit(end + dt.timedelta(days=1))
+    per_user = user_active_dates(active.where(F.col("active_date") <= F.lit(end)), user)
+    dates = per_user.select(
+        F.inline(
+            F.transform(
+                "dates",
+                lambda d, i: F.struct(
+                    d.alias("d"),
+                    F.when(i > 0, F.element_at("dates", F.greatest(i, F.lit(1)))).alias("p"),
+                    F.try_element_at("dates", i + 2).alias("n"),
+                ),
+            )
+        )
+    )
+    d, p, n = F.col("d"), F.col("p"), F.col("n")
+    stop = F.least(F.coalesce(n, limit), limit)
+    bound = 7 if weekly else 1
+    own = (
+        F.when(p.isNull(), F.lit("New"))
+        .when(F.datediff(d, p) <= bound, F.lit("Retained"))
+        .otherwise(F.lit("Resurrected"))
+    )
+
+    def span(state: Column, lo: Column, hi: Column) -> Column:
+        return F.struct(state.alias("state"), lo.alias("lo"), F.least(hi, stop).alias("hi"))
+
+    if weekly:
+        idle = [
+            span(F.lit("Retained"), F.date_add(d, 1), F.date_add(d, 7)),
+            span(F.lit("Churned"), F.date_add(d, 7), F.date_add(d, 8)),
+            span(F.lit("Stale"), F.date_add(d, 8), stop),
+        ]
+    else:
+        idle = [
+            span(F.lit("Churned"), F.date_add(d, 1), F.date_add(d, 2)),
+            span(F.lit("Stale"), F.date_add(d, 2), stop),
+        ]
+    spans = dates.select(
+        F.inline(F.array(F.struct(own.alias("state"), d.alias("lo"), F.date_add(d, 1).alias("hi")), *idle))
+    ).where(F.col("lo") < F.col("hi"))
+    edges = spans.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("state"), F.col("lo").alias("day"), F.lit(1).alias("delta")),
+                F.struct(F.col("state"), F.col("hi").alias("day"), F.lit(-1).alias("delta")),
+            )
+        )
+    )
+    spark = active.sparkSession
+    zeros = spark.range((end - start).days + 1).select(
+        F.explode(F.array(*[F.lit(x) for x in GROWTH_STATES])).alias("state"),
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"),
+        F.lit(0).alias("delta"),
+    )
+    per_day = edges.unionByName(zeros).groupBy("state", "day").agg(F.sum("delta").alias("delta"))
+    running = Window.partitionBy("state").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    state_col = "weekly_active_state" if weekly else "daily_active_state"
+    counts = per_day.withColumn("n_users", F.sum("delta").over(running).cast("long"))
+    return counts.where(
+        (F.col("n_users") > 0) & (F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end))
+    ).select(F.col("day").alias("date"), F.col("state").alias(state_col), "n_users")
+
+
 def retention_by_state(snapshots: DataFrame, state: str, active_states=ACTIVE_STATES) -> DataFrame:
     """Retention curve over any state column (daily or weekly)."""
     active = F.col(state).isin(*active_states)

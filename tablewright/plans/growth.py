@@ -118,14 +118,26 @@ def growth_accounting_daily_loop(
     return read_store(spark, root, growth_schema())
 
 
-def growth_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users per date and daily state."""
-    return ops.state_counts(growth_snapshots(spark, source_dir), "daily_active_state")
+def growth_state_counts(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+) -> DataFrame:
+    """Users per date and daily state, from active dates without per-day snapshots."""
+    active = web_activity(spark, source_dir, start, end)
+    return ops.state_counts_from_activity(active, start, end, weekly=False)
 
 
-def weekly_state_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users per date and weekly state."""
-    return ops.state_counts(growth_snapshots(spark, source_dir), "weekly_active_state")
+def weekly_state_counts(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+) -> DataFrame:
+    """Users per date and weekly state, from active dates without per-day snapshots."""
+    active = web_activity(spark, source_dir, start, end)
+    return ops.state_counts_from_activity(active, start, end, weekly=True)
 
 
 def retention_curve(

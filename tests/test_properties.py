@@ -201,3 +201,11 @@ def test_retention_from_activity_equals_snapshot_curve(spark, sf001):
     direct = growth.retention_from_activity(active, START, common.MONTH_END)
     via_snapshots = growth.retention_curve(growth.growth_backfill(active, common.MONTH_END))
     assert _rows(direct) == _rows(via_snapshots)
+
+
+def test_state_counts_from_activity_equal_snapshot_counts(spark, odd):
+    active = _active(spark, odd)
+    snaps = growth.growth_backfill(active, common.MONTH_END)
+    for weekly, state in ((False, "daily_active_state"), (True, "weekly_active_state")):
+        direct = growth.state_counts_from_activity(active, START, common.MONTH_END, weekly=weekly)
+        assert _rows(direct) == _rows(growth.state_counts(snaps, state))

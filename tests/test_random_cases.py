@@ -92,3 +92,18 @@ def test_metric_arrays_match_counts(spark, hits, through):
         if d <= through:
             want.setdefault(u, [0.0] * through)[d - 1] += 1.0
     assert got == want
+
+
+@SETTINGS
+@given(st.dictionaries(st.integers(1, 4), st.sets(st.integers(1, 25), min_size=1, max_size=8), max_size=4), st.booleans())
+def test_state_counts_match_rules(spark, users, weekly):
+    rows = [(u, dt.date(2025, 1, d)) for u, ds in users.items() for d in ds]
+    df = spark.createDataFrame(rows, "user_id bigint, active_date date")
+    start, end = dt.date(2025, 1, 1), dt.date(2025, 1, 25)
+    got = {tuple(r[:2]): r[2] for r in growth.state_counts_from_activity(df, start, end, weekly=weekly).collect()}
+    want: dict = {}
+    for ds in users.values():
+        for d, states in _states(sorted(ds), 25, False).items():
+            key = (dt.date(2025, 1, d), states[1] if weekly else states[0])
+            want[key] = want.get(key, 0) + 1
+    assert got == want
