@@ -152,29 +152,45 @@ def retention_curve(snapshots: DataFrame, active_states=ACTIVE_STATES) -> DataFr
 
 
 def retention_from_activity(
-    active: DataFrame, start: dt.date, end: dt.date, user: str = "user_id"
+    active: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    user: str = "user_id",
+    window_days: int = 1,
 ) -> DataFrame:
-    """The daily retention curve straight from active dates, without per-day snapshots.
+    """Retention curve straight from active dates, without per-day snapshots.
 
     A user first seen on f is in the curve at every offset s from 0 to
-    ``end - f`` and active at s exactly when one of their dates is f + s (the
-    daily states New, Retained and Resurrected are the active days). So the
-    active counts come from one row per active date, and the user counts from
-    one row per user followed by a suffix sum over at most 7 x period-length
-    (weekday, offset) cells. Equals ``retention_curve`` of the daily snapshots.
+    ``end - f``. With ``window_days=1`` the user counts as active at s when
+    f + s is an active date (the daily states New, Retained, Resurrected);
+    with 7, when some active date lies in the 7 days ending at f + s (the
+    weekly active states). Each active date d therefore marks the offsets
+    from d to the earlier of d + window and the next active date, which
+    become a +1 and a -1; a running sum gives the active counts and a suffix
+    sum of span ends the user counts, over at most 7 x period-length
+    (weekday, offset) cells. Equals ``retention_by_state`` of the snapshots.
     """
-    per_user = user_active_dates(active.where(F.col("active_date") <= F.lit(end)), user).select(
-        sunday_dow(first_element("dates")).alias("dow"),
-        F.datediff(F.lit(end), first_element("dates")).alias("span"),
-        F.transform("dates", lambda d: F.datediff(d, first_element("dates"))).alias("offsets"),
-    )
+    per_user = user_active_dates(active.where(F.col("active_date") <= F.lit(end)), user)
+    first = first_element("dates")
+    limit = F.datediff(F.lit(end), first) + 1
+
+    def mark(d: Column, i: Column) -> Column:
+        nxt = F.try_element_at("dates", i + 2)
+        close = F.least(F.date_add(d, window_days), F.coalesce(nxt, F.date_add(d, window_days)))
+        return F.array(
+            F.struct(F.datediff(d, first).alias("s"), F.lit(1).alias("a"), F.lit(0).alias("u")),
+            F.struct(
+                F.least(F.datediff(close, first), limit).alias("s"),
+                F.lit(-1).alias("a"),
+                F.lit(0).alias("u"),
+            ),
+        )
+
     marks = F.concat(
-        F.transform(
-            "offsets", lambda o: F.struct(o.alias("s"), F.lit(1).alias("a"), F.lit(0).alias("u"))
-        ),
-        F.array(F.struct(F.col("span").alias("s"), F.lit(0).alias("a"), F.lit(1).alias("u"))),
+        F.flatten(F.transform("dates", mark)),
+        F.array(F.struct((limit - 1).alias("s"), F.lit(0).alias("a"), F.lit(1).alias("u"))),
     )
-    per_cell = per_user.select("dow", F.inline(marks))
+    per_cell = per_user.select(sunday_dow(first).alias("dow"), F.inline(marks))
     n_offsets = (end - start).days + 1
     spark = active.sparkSession
     zeros = spark.range(n_offsets).select(
@@ -186,13 +202,18 @@ def retention_from_activity(
     cells = (
         per_cell.unionByName(zeros)
         .groupBy("dow", "s")
-        .agg(F.sum("a").cast("long").alias("number_active"), F.sum("u").alias("_ending"))
+        .agg(F.sum("a").alias("_opened"), F.sum("u").alias("_ending"))
+    )
+    earlier = Window.partitionBy("dow").orderBy("s").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     later = Window.partitionBy("dow").orderBy(F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    curve = cells.withColumn("n_users", F.sum("_ending").over(later).cast("long"))
-    return curve.where(F.col("n_users") > 0).select(
+    curve = cells.withColumn("number_active", F.sum("_opened").over(earlier).cast("long")).withColumn(
+        "n_users", F.sum("_ending").over(later).cast("long")
+    )
+    return curve.where((F.col("n_users") > 0) & (F.col("s") < n_offsets)).select(
         F.col("dow").cast("int").alias("dow"),
         F.col("s").cast("int").alias("days_since_first_active"),
         "number_active",

@@ -154,9 +154,15 @@ def retention_curve(
     return ops.retention_from_activity(web_activity(spark, source_dir, start, end), start, end)
 
 
-def weekly_retention_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def weekly_retention_curve(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+) -> DataFrame:
     """Share of users weekly-active N days after first being seen, by starting weekday."""
-    return ops.retention_by_state(growth_snapshots(spark, source_dir), "weekly_active_state")
+    active = web_activity(spark, source_dir, start, end)
+    return ops.retention_from_activity(active, start, end, window_days=7)
 
 
 def growth_accounting_identity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -196,11 +196,12 @@ def test_step_rerun_replaces_only_its_partition(spark, sf0001, store):
     assert spark.read.parquet(store).where("current_season = 2021").count() == before_2021
 
 
-def test_retention_from_activity_equals_snapshot_curve(spark, sf001):
-    active = _active(spark, sf001)
-    direct = growth.retention_from_activity(active, START, common.MONTH_END)
-    via_snapshots = growth.retention_curve(growth.growth_backfill(active, common.MONTH_END))
-    assert _rows(direct) == _rows(via_snapshots)
+def test_retention_from_activity_equals_snapshot_curve(spark, odd):
+    active = _active(spark, odd)
+    snaps = growth.growth_backfill(active, common.MONTH_END)
+    for window, state in ((1, "daily_active_state"), (7, "weekly_active_state")):
+        direct = growth.retention_from_activity(active, START, common.MONTH_END, window_days=window)
+        assert _rows(direct) == _rows(growth.retention_by_state(snaps, state))
 
 
 def test_state_counts_from_activity_equal_snapshot_counts(spark, odd):
