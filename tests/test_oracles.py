@@ -47,6 +47,8 @@ CASES = [
     (graph.graph_max_points_per_player, graph.GRAPH_MAX_POINTS_PER_PLAYER_SQL),
     (graph.graph_neighbor_report, graph.GRAPH_NEIGHBOR_REPORT_SQL),
     (graph.graph_build, graph.GRAPH_BUILD_SQL),
+    (graph.graph_plays_on_edges, graph.GRAPH_PLAYS_ON_EDGES_SQL),
+    (players.players_scd_incremental_literal, players.PLAYERS_SCD_INCREMENTAL_LITERAL_SQL),
     (growth.growth_accounting_step, growth.GROWTH_ACCOUNTING_STEP_SQL),
     (growth.growth_accounting_step_literal, growth.GROWTH_ACCOUNTING_STEP_LITERAL_SQL),
     (growth.growth_accounting_backfill, growth.GROWTH_SNAPSHOTS_SQL),
