@@ -5,8 +5,10 @@ of a signed-in user inside the period. Per-user work first collapses those
 pairs into the user's sorted set of distinct dates with a map-side combined
 aggregate, so a user with millions of hits costs one small array per task
 before the shuffle. That array is bounded by the number of days in the period,
-and every snapshot, mask or count below is computed inside its row with
-higher-order functions, without a calendar cross join or a second shuffle.
+and every snapshot and mask below is computed inside its row with
+higher-order functions, without a calendar cross join. The daily, weekly and
+monthly counts turn each active date into window edges and sum them per day,
+so their later shuffles carry one small row per day and window kind.
 """
 
 from __future__ import annotations
