@@ -116,6 +116,7 @@ def test_pair_edges_worked_case(spark):
 
 
 def test_minutes_parsing(spark):
+    # Malformed minute strings made up for the test.
     df = spark.createDataFrame([("12:30",), ("34",), ("",), ("-",), ("34:",), ("12.5",), (None,)], "m string")
     fixed = [r[0] for r in df.select(minutes_played("m")).collect()]
     literal = [r[0] for r in df.select(minutes_played("m", literal=True)).collect()]
@@ -179,6 +180,7 @@ def test_growth_states_worked_case(spark):
 
 
 def test_referrer_channels(spark):
+    # Referrer hosts made up for the test.
     rules = channel_rules(["own.example"], SOCIAL_RULES)
     df = spark.createDataFrame(
         [("https://chat.co.example/",), ("https://linkedin.example/a",), ("app://linkedin",), (None,), ("https://own.example/x",), ("T.CO",)],
