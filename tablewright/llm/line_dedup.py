@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.llm.rolling import chunks, line_keys
-from tablewright.llm.seen import Seen
+from tablewright.llm.seen import Seen, join_few
 from tablewright.llm.stored import documents, row_key, stored
 from tablewright.sources import read_table
 
@@ -69,7 +69,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20)
     shared = repeated.select("key", "doc_id").distinct().groupBy("key").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
     gone = repeated.join(shared.where((F.col("docs") >= min_docs) & F.col("keeper").isNotNull()), "key")
     gone = gone.where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).groupBy("row").agg(F.collect_set("line").alias("gone"))
-    docs = docs.join(gone, "row", "left")
+    docs = join_few(docs, stored(gone, "gone-lines"), "row")
     shorter = _without(F.when(F.col("gone").isNotNull(), F.col("text")), "gone")
     breaks = F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"), F.lit("")))
     return docs.select(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.rolling import chunks, stretch, sums
-from tablewright.llm.seen import Seen
+from tablewright.llm.seen import Seen, join_few
 from tablewright.llm.stored import documents, row_key, stored
 from tablewright.sources import read_table
 
@@ -65,17 +65,24 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False)
     earliest copy by (row, start) of every string stays out.
     """
 
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in chunks(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(_stretches(data, offsets, length)[3].view(np.int64))], ["anchor"])
+
+    texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    seen = Seen(texts.select("text").mapInArrow(anchors, "anchor long"))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in chunks(batch.column(1)):
-                text, start, last, anchor, whole = _stretches(data, offsets, length)
+                found = _stretches(data, offsets, length)
+                text, start, last, anchor, whole = (x[seen[found[3]]] for x in found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + text)), pa.array(start.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
                     ["row", "start", "last", "anchor", "whole"])
 
-    texts = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = stored(texts.mapInArrow(cut, "row long, start int, last int, anchor long, whole long"), "stretches")
-    pieces = stored(pieces.where(Seen(pieces.select("anchor")).has("anchor")), "suspects")
     kinds = pieces.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "last")).alias("first"))
     kinds = stored(kinds, "kinds")
     whole = pieces.join(kinds.where("copies > 1"), ["anchor", "whole"])
@@ -144,5 +151,5 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without its bytes in strings of 400 bytes that occur elsewhere too."""
     docs = documents(read_table(spark, folder, "documents"))
     spans = repeated_spans(docs).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    marked = docs.withColumn("row", row_key()).join(spans, "row", "left").select("doc_id", F.col("text").cast("binary"), "spans")
+    marked = join_few(docs.withColumn("row", row_key()), stored(spans, "spans"), "row").select("doc_id", F.col("text").cast("binary"), "spans")
     return marked.mapInArrow(_cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
