@@ -33,7 +33,7 @@ def _splitters(drawn: list[tuple[int, int]], ranges: int) -> set[tuple[int, int]
     return {(k, t if keys.count(k) > 1 else -(1 << 63)) for k, t in cuts}
 
 
-def _range_of(splitters: list[tuple[int, int]]) -> Column:
+def range_of(splitters: list[tuple[int, int]]) -> Column:
     """How many splitters are at or before a row: a binary search in a constant array."""
     if not splitters:
         return F.lit(0)
@@ -61,7 +61,7 @@ def byte_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     rows = stored(rows, "shard-keys")
     splitters = _splitters(_sample(rows, RANGES * SAMPLES), RANGES)
     for _ in range(3):
-        ranged = rows.withColumn("range", _range_of(sorted(splitters)))
+        ranged = rows.withColumn("range", range_of(sorted(splitters)))
         totals = {r["range"]: r["size"] for r in ranged.groupBy("range").agg(F.sum("size").alias("size")).collect()}
         full = [k for k, v in totals.items() if v > 3 * sum(totals.values()) / RANGES]
         more = _splitters(_sample(ranged.where(F.col("range").isin(full)), RANGES), 4 * len(full)) - splitters if full else set()
@@ -70,7 +70,7 @@ def byte_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         splitters |= more
 
     order = Window.partitionBy("range").orderBy("key", "tie")
-    ranged = rows.withColumn("range", _range_of(sorted(splitters)))
+    ranged = rows.withColumn("range", range_of(sorted(splitters)))
     ranges = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))  # at most a few for each splitter
     ranges = ranges.withColumn("before", F.sum("bytes").over(Window.orderBy("range")) - F.col("bytes")).withColumn("all", F.sum("bytes").over(Window.partitionBy()))
     ranged = ranged.join(F.broadcast(ranges), "range")
