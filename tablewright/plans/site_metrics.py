@@ -6,7 +6,9 @@ array of daily values; partitioned by ``month_start`` and ``metric_name``.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,58 +40,66 @@ def _month_rows(spark: SparkSession, root: str, month: dt.date, metric: str) ->
     )
 
 
+def _through(month: dt.date, day: int | None) -> int:
+    """``day`` of the month, by default its last; a day that the month lacks is refused."""
+    last = calendar.monthrange(month.year, month.month)[1]
+    if day is not None and not 1 <= day <= last:
+        raise ValueError(f"{month:%B %Y} has no day {day}")
+    return day or last
+
+
 def site_hits_arrays(
-    spark: SparkSession, source_dir: str, month: dt.date = MONTH_START, through_day: int = 31
+    spark: SparkSession, source_dir: str, month: dt.date = MONTH_START, through_day: int | None = None
 ) -> DataFrame:
     """Each user's daily hit counts for days 1..``through_day``, computed lazily."""
     events = read_table(spark, source_dir, "web_events")
-    return ops.array_metric_backfill(events, month, through_day, METRIC_NAME)
+    return ops.array_metric_backfill(events, month, _through(month, through_day), METRIC_NAME)
 
 
 def site_hits_array_backfill(
     spark: SparkSession,
     source_dir: str,
     month: dt.date = MONTH_START,
-    through_day: int = 31,
+    through_day: int | None = None,
     store: str | None = None,
 ) -> DataFrame:
     """Build the month's arrays in one pass and replace the month's rows of the table."""
     root = store_for(spark, "array_metrics", store)
     arrays = site_hits_arrays(spark, source_dir, month, through_day)
     write_partition(arrays, root, {"month_start": month, "metric_name": METRIC_NAME})
+    ProgressLog(spark, root).mark(*_periods(month, range(1, _through(month, through_day) + 1)))
     return _month_rows(spark, root, month, METRIC_NAME)
 
 
+def _periods(month: dt.date, days: Iterable[int]) -> list[str]:
+    """How the progress log names days: a table holds many months and metrics."""
+    return [f"{METRIC_NAME}/{month.isoformat()}/{day}" for day in days]
+
+
 def site_hits_array_step(
     spark: SparkSession,
     source_dir: str,
-    day: int = 31,
+    day: int | None = None,
     month: dt.date = MONTH_START,
     store: str | None = None,
 ) -> DataFrame:
-    """Upsert day ``day``'s hit counts into the month's arrays.
+    """Upsert day ``day``'s hit counts into the month's arrays; the month's last day by default.
 
-    The month's stored rows are the prior state when the previous day is
-    complete in the store; otherwise the state through ``day - 1`` is rebuilt
-    from the log.
+    Stored rows are always merged into. When days before ``day`` are missing in the store, the month is counted again
+    through the latest day that the store or the call covers, so no stored day is lost.
     """
     root = store_for(spark, "array_metrics", store)
     log = ProgressLog(spark, root)
     events = read_table(spark, source_dir, "web_events")
-    done = log.done()
-    if str(day - 1) in done or str(day) in done:
-        stored = _month_rows(spark, root, month, METRIC_NAME)
-        prev = stored
+    day, done = _through(month, day), log.done()
+    known = [d for d in range(1, _through(month, None) + 1) if _periods(month, [d])[0] in done]
+    stored = _month_rows(spark, root, month, METRIC_NAME) if known else empty(spark, metrics_schema())
+    if set(range(1, day)) <= set(known):
+        updates = ops.array_metric_step(stored, events, month, day, METRIC_NAME)
     else:
-        stored = empty(spark, metrics_schema())
-        prev = (
-            ops.array_metric_backfill(events, month, day - 1, METRIC_NAME)
-            if day > 1
-            else stored
-        )
-    updates = ops.array_metric_step(prev, events, month, day, METRIC_NAME)
+        updates = ops.array_metric_backfill(events, month, max(day, *known, 1), METRIC_NAME)
     upsert(spark, updates, root, METRICS_KEY, METRICS_PARTITIONS, metrics_schema(), stored)
-    log.mark(day)
+    log.mark(*_periods(month, range(1, day + 1)))
     return _month_rows(spark, root, month, METRIC_NAME)
 
 
@@ -97,13 +107,16 @@ def site_hits_daily_loop(
     spark: SparkSession,
     source_dir: str,
     month: dt.date = MONTH_START,
-    through_day: int = 31,
+    through_day: int | None = None,
     store: str | None = None,
 ) -> DataFrame:
     """Upsert each day in order into one stored table, resuming after a stop."""
     root = store_for(spark, "array_metrics_loop", store)
-    for day in ProgressLog(spark, root).pending(range(1, through_day + 1)):
-        site_hits_array_step(spark, source_dir, day, month, root)
+    days = range(1, _through(month, through_day) + 1)
+    pending = set(ProgressLog(spark, root).pending(_periods(month, days)))
+    for day in days:
+        if _periods(month, [day])[0] in pending:
+            site_hits_array_step(spark, source_dir, day, month, root)
     return _month_rows(spark, root, month, METRIC_NAME)
 
 

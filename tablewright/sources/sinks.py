@@ -103,7 +103,7 @@ def upsert(
     key: Sequence[str],
     partition_by: Sequence[str],
     schema: StructType,
-    current: DataFrame | None = None,
+    current: DataFrame,
 ) -> None:
     """Insert rows with new keys and replace rows with existing keys.
 
@@ -112,8 +112,6 @@ def upsert(
     other partitions are never read or rewritten. One full outer join on the
     key with a presence marker decides each row.
     """
-    if current is None:
-        current = spark.createDataFrame([], schema)
     value_cols = [f.name for f in schema.fields if f.name not in key]
     marked = updates.select(*key, *value_cols, F.lit(True).alias("_updated"))
     merged = current.select(*key, *value_cols).alias("c").join(
@@ -149,9 +147,9 @@ class ProgressLog:
             return set()
         return {r["period"] for r in rows}
 
-    def mark(self, period) -> None:
-        row = [(_partition_text(period),)]
-        self.spark.createDataFrame(row, "period string").write.mode("append").parquet(self.path)
+    def mark(self, *periods) -> None:
+        rows = [(_partition_text(period),) for period in periods]
+        self.spark.createDataFrame(rows, "period string").coalesce(1).write.mode("append").parquet(self.path)
 
     def pending(self, periods: Iterable) -> list:
         finished = self.done()

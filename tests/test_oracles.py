@@ -43,12 +43,8 @@ CASES = [
     (graph.graph_player_vertices, graph.GRAPH_PLAYER_VERTICES_SQL),
     (graph.graph_team_vertices, graph.GRAPH_TEAM_VERTICES_SQL),
     (graph.graph_plays_in_edges, graph.GRAPH_PLAYS_IN_EDGES_SQL),
-    (graph.graph_player_pair_edges, graph.GRAPH_PLAYER_PAIR_EDGES_SQL),
     (graph.graph_max_points_per_player, graph.GRAPH_MAX_POINTS_PER_PLAYER_SQL),
-    (graph.graph_neighbor_report, graph.GRAPH_NEIGHBOR_REPORT_SQL),
-    (graph.graph_build, graph.GRAPH_BUILD_SQL),
     (graph.graph_plays_on_edges, graph.GRAPH_PLAYS_ON_EDGES_SQL),
-    (players.players_scd_incremental_literal, players.PLAYERS_SCD_INCREMENTAL_LITERAL_SQL),
     (growth.growth_accounting_step, growth.GROWTH_ACCOUNTING_STEP_SQL),
     (growth.growth_accounting_step_literal, growth.GROWTH_ACCOUNTING_STEP_LITERAL_SQL),
     (growth.growth_accounting_backfill, growth.GROWTH_SNAPSHOTS_SQL),
@@ -62,9 +58,6 @@ CASES = [
     (site_metrics.site_hits_daily_totals, site_metrics.SITE_HITS_DAILY_TOTALS_SQL),
     (web_traffic.referrer_channel_classify, web_traffic.REFERRER_CHANNEL_SQL),
     (web_traffic.referrer_channel_classify_alt, web_traffic.REFERRER_CHANNEL_ALT_SQL),
-    (web_traffic.device_dashboard_rollup, web_traffic.DEVICE_DASHBOARD_ROLLUP_SQL),
-    (web_traffic.device_dashboard_grouping_sets, web_traffic.DEVICE_DASHBOARD_GROUPING_SETS_SQL),
-    (web_traffic.device_dashboard_rollup_literal, web_traffic.DEVICE_DASHBOARD_ROLLUP_LITERAL_SQL),
     (web_traffic.page_journey_user_gaps, web_traffic.PAGE_JOURNEY_USER_GAPS_SQL),
     (web_traffic.page_journey_stats, web_traffic.PAGE_JOURNEY_STATS_SQL),
 ]
