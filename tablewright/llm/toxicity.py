@@ -40,6 +40,7 @@ THRESHOLD = 0.7
 
 
 _MARKS = np.frombuffer(b".,;:!?)'", np.uint8)
+_LAST = np.uint64((1 << 22) - 1)
 
 
 def _forms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +70,8 @@ class Lexicon:
             order = np.argsort(forms)
             self.forms, self.odds = forms[order], np.concatenate([self.odds, odds])[order]
             self.scores = np.concatenate([self.scores, np.where(sure > 0, sure, DRIFT)])[order]
+        self.maybe = np.zeros(1 << 22, bool)  # by a form's last bits, whether to look for it
+        self.maybe[self.forms & _LAST] = True
 
     def _find(self, forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.forms, forms), len(self.forms) - 1)
@@ -77,9 +80,12 @@ class Lexicon:
     def score(self, forms: np.ndarray) -> np.ndarray:
         """Of the longest known form of every word."""
         out = np.full(forms.shape[1], DRIFT)
-        for level in forms:
-            at, known = self._find(level)
-            out[known] = self.scores[at[known]]
+        unknown = np.ones(len(out), bool)
+        for level in forms[::-1]:
+            left = np.flatnonzero(unknown & self.maybe[level & _LAST])
+            at, known = self._find(level[left])
+            out[left[known]] = self.scores[at[known]]
+            unknown[left[known]] = False
         return out
 
 
@@ -90,21 +96,21 @@ def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     swallows those it continues to a higher sum.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []
-    for i in np.flatnonzero(scores > 0).tolist():
-        start, low, high = i, total[i], total[i + 1]
-        k = len(found) - 1
-        while k >= 0:
-            if found[k][2] >= low:
-                k -= 1
-            elif found[k][3] >= high:
+    rises = np.flatnonzero(scores > 0)
+    # start, end, sum before and after, and the last candidate before it that begins at a lower sum: those between can't be continued either
+    found: list[tuple[int, int, float, float, int]] = []
+    for i, low, high in zip(rises.tolist(), total[rises].tolist(), total[rises + 1].tolist(), strict=True):
+        start, k = i, len(found) - 1
+        while True:
+            while k >= 0 and found[k][2] >= low:
+                k = found[k][4]
+            if k < 0 or found[k][3] >= high:
                 break
-            else:
-                start, low = found[k][0], found[k][2]
-                del found[k:]
-                k -= 1
-        found.append((start, i + 1, low, high))
-    return [(a, b, high - low) for a, b, low, high in found]
+            start, _, low, _, lower = found[k]
+            del found[k:]
+            k = lower
+        found.append((start, i + 1, low, high, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 class Model:
