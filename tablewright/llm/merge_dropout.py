@@ -9,6 +9,7 @@ the merge; reruns agree, and a worker remembers how it has cut frequent words.
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,36 +17,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.pieces import UNIT, Vocabulary, default_path, vocabulary
+from tablewright.llm.pieces import UNIT, Vocabulary, default_path, remembered, vocabulary
 from tablewright.llm.rolling import mix
 from tablewright.llm.stored import documents, row_key
 from tablewright.sources import read_table
 
 VARIANTS = 4
 #: Words that a worker remembers for each variant.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Letters from which a word is cut with a heap and not remembered.
+SHORT = 50
+PLACES = 8
 
 
-def segment(unit: str, vocabulary: Vocabulary, dropout: float, key: int) -> list[int]:
+def skips(vocabulary: Vocabulary, dropout: float, key: int) -> bytes:
+    """Whether the merge into the piece of a rank, at a letter of its word (counted modulo ``PLACES``), is left out: 0 or 1 for each."""
+    hashes = mix(np.arange(len(vocabulary.scores) * PLACES, dtype=np.uint64) + (np.uint64(key) << np.uint64(32)))
+    return ((hashes >> np.uint64(11)) * 2.0**-53 < dropout).tobytes()
+
+
+def segment(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[int]:
     """Ids of a word's pieces. Of two merges with one score the left one comes first."""
-    ids, scores, limit = vocabulary.ids, vocabulary.scores, int(dropout * 2**32)
+    out: list[int] = []
+    for part in (merge_short if len(unit) < SHORT else merge_long)(unit, vocabulary, skipped):
+        known = vocabulary.ids.get(part)
+        if known is not None:
+            out.append(known)
+        else:
+            out += [vocabulary.bytes[b] for b in part.encode()]
+    return out
+
+
+def merge_short(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
+    """The agenda is a plain list, one entry for every two neighbours: quickest for words of common length."""
+    rank, none = vocabulary.ranks.get, len(vocabulary.scores)
+    parts, starts = list(unit), list(range(len(unit)))
+    agenda = [rank(a + b, none) for a, b in itertools.pairwise(parts)]
+    while agenda and (best := min(agenda)) < none:
+        i = agenda.index(best)
+        if skipped[best * PLACES + starts[i] % PLACES]:
+            agenda[i] = none
+            continue
+        parts[i] = merged = parts[i] + parts[i + 1]
+        del parts[i + 1], starts[i + 1], agenda[i]
+        if i:
+            agenda[i - 1] = rank(parts[i - 1] + merged, none)
+        if i < len(agenda):
+            agenda[i] = rank(merged + parts[i + 1], none)
+    return parts
+
+
+def merge_long(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
+    """The agenda is a heap, so that texts without spaces take little more than linear time."""
+    ranks = vocabulary.ranks
     parts: list[str] = list(unit)
     after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-    agenda: list[tuple[float, int, str]] = []
+    agenda: list[tuple[int, int, str]] = []
 
     def propose(left: int) -> None:
         right = after[left]
-        if left >= 0 and right < len(parts) and (merged := ids.get(parts[left] + parts[right])) is not None:
-            heapq.heappush(agenda, (-scores[merged], left, parts[left] + parts[right]))
+        if right < len(parts) and (merged := parts[left] + parts[right]) in ranks:
+            heapq.heappush(agenda, (ranks[merged], left, merged))
 
     for i in range(len(parts) - 1):
         propose(i)
     while agenda:
-        _, left, merged = heapq.heappop(agenda)
+        rank, left, merged = heapq.heappop(agenda)
         right = after[left]
         if not parts[left] or right >= len(parts) or parts[left] + parts[right] != merged:
             continue  # one side has been merged otherwise
-        if limit and (((ids[merged] * 0x9E3779B1 ^ (left + 1) * 0x85EBCA6B ^ key) * 0xC2B2AE35) >> 7) & 0xFFFFFFFF < limit:
+        if skipped[rank * PLACES + left % PLACES]:
             continue
         parts[left], parts[right], after[left] = merged, "", after[right]
         if after[left] < len(parts):
@@ -53,12 +94,22 @@ def segment(unit: str, vocabulary: Vocabulary, dropout: float, key: int) -> list
         if before[left] >= 0:
             propose(before[left])
         propose(left)
-    out: list[int] = []
-    for part in parts:
-        if part:
-            known = ids.get(part)
-            out += [known] if known is not None else [vocabulary.bytes[b] for b in part.encode()]
-    return out
+    return [part for part in parts if part]
+
+
+class _Words(dict):
+    """Ids of words in one variant, found when first asked for."""
+
+    def __init__(self, vocabulary: Vocabulary, skipped: bytes):
+        self.how = vocabulary, skipped
+
+    def __missing__(self, unit: str) -> list[int]:
+        found = segment(unit, *self.how)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(unit) < SHORT:
+            self[unit] = found
+        return found
 
 
 def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
@@ -70,22 +121,17 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
     keys = [int(k) for k in mix(np.arange(VARIANTS, dtype=np.uint64) + np.uint64(seed * VARIANTS + 1)) >> np.uint64(32)]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, memory = vocabulary(model), [{} for _ in keys]
+        known, memory = vocabulary(model), remembered("pieces", model, dropout, seed)
+        if not memory:
+            memory |= {key: _Words(known, skips(known, dropout, key)) for key in keys}
+        variants = [memory[key] for key in keys]
 
         def tokens(row: int, text: str) -> list[int]:
             units = UNIT.findall(" " + text)
-            picks = mix(np.arange(len(units), dtype=np.uint64) + np.array([row]).view(np.uint64)) % np.uint64(VARIANTS)
-            out: list[int] = []
-            for unit, pick in zip(units, picks.tolist(), strict=True):
-                found = memory[pick].get(unit)
-                if found is None:
-                    found = segment(unit, known, dropout, keys[pick])
-                    if len(memory[pick]) >= REMEMBERED:
-                        memory[pick].clear()
-                    if len(unit) < 50:
-                        memory[pick][unit] = found
-                out += found
-            return out
+            found: list[list[int]] = [[]] * len(units)
+            for place in range(VARIANTS):  # neighbouring words are cut by different variants
+                found[place::VARIANTS] = map(variants[(row + place) % VARIANTS].__getitem__, units[place::VARIANTS])
+            return list(itertools.chain.from_iterable(found))
 
         for batch in batches:
             for low in range(0, len(batch), 500):

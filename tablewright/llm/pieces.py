@@ -22,6 +22,8 @@ class Vocabulary:
             model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
         self.texts, self.ids, self.bytes = [b""] * model.get_piece_size(), {}, [0] * 256
         self.scores = [model.get_score(i) for i in range(model.get_piece_size())]
+        order = {score: i for i, score in enumerate(sorted(set(self.scores), reverse=True))}
+        self.ranks = {}  # of pieces by score, the best first
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
@@ -29,6 +31,7 @@ class Vocabulary:
                 self.texts[i] = bytes([int(piece[1:-1], 16)])
             elif not model.is_control(i) and not model.is_unknown(i):
                 self.ids[piece.replace(SPACE, " ")] = i
+                self.ranks[piece.replace(SPACE, " ")] = order[self.scores[i]]
                 self.texts[i] = piece.replace(SPACE, " ").encode()
 
     def decode(self, ids: list[int]) -> str:
@@ -41,6 +44,12 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+@cache
+def remembered(*purpose: object) -> dict:
+    """What a worker has found out about words; it lasts from task to task."""
+    return {}
+
+
 def default_path() -> str:
     """The model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], NAME)

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.llm.pieces import UNIT, Vocabulary, default_path, vocabulary
+from tablewright.llm.pieces import UNIT, Vocabulary, default_path, remembered, vocabulary
 from tablewright.llm.stored import documents
 from tablewright.sources import read_table
 
@@ -66,8 +66,11 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = log_chances(vocabulary(model))
-        longest, counts = max(map(len, chances)), {}
+        memory = remembered("counts", model)
+        if not memory:
+            memory |= {"chances": log_chances(vocabulary(model)), "counts": {}}
+        chances, counts = memory["chances"], memory["counts"]
+        longest = max(map(len, chances))
         for batch in batches:
             for low in range(0, len(batch), TOGETHER):
                 part = batch.slice(low, TOGETHER)
