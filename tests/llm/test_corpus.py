@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.curriculum import training_order, training_times
 from tablewright.llm.fingerprints import edits_fingerprinted
 from tablewright.llm.line_dedup import drop_repeated_lines
-from tablewright.llm.merge_dropout import decode, encode
+from tablewright.llm.merge_dropout import decode, encode, merge_long, merge_short, skips
 from tablewright.llm.ngram_join import similar_documents
 from tablewright.llm.pieces import default_path, vocabulary
 from tablewright.llm.repeated_passages import repeated_spans
@@ -108,6 +108,14 @@ def test_dropout_changes_pieces_and_never_texts(docs, none):
     assert encode(none, model).count() == 0
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_both_agendas_merge_alike(dropout):
+    known = vocabulary(default_path())
+    skipped = skips(known, dropout, 7)
+    for word in ["", "a", " ", "aaaaaaaaaaaa", " the", " international,", *(" " + w for w in text(3, 300).split())]:
+        assert merge_short(word, known, skipped) == merge_long(word, known, skipped)
+
+
 def test_trie_counts_equal_each_word_by_itself():
     chances = log_chances(vocabulary(default_path()))
     words = [" " + w for w in text(8, 200).split()] + [" there", " then", " the", "\n", "漢字", "  "]
@@ -120,6 +128,19 @@ def test_passages_are_the_maximal_ones():
     assert [(a, b) for a, b, _ in passages(scores)] == [(0, 1), (2, 3), (4, 11)]
 
 
+def test_passages_equal_a_search_for_the_highest_sum():
+    def search(scores: np.ndarray, first: int) -> list[tuple[int, int]]:
+        """The stretch with the highest sum, and the same again on either side of it."""
+        total = np.concatenate([[0.0], np.cumsum(scores)])
+        gain = np.triu(total[None, :] - total[:, None])
+        a, b = np.unravel_index(np.argmax(gain), gain.shape)
+        return [*search(scores[:a], first), (first + a, first + b), *search(scores[b:], first + b)] if gain[a, b] > 0 else []
+
+    for seed in range(50):
+        scores = np.random.default_rng(seed).normal(-0.1, 1, 60)
+        assert [(a, b) for a, b, _ in passages(scores)] == search(scores, 0)
+
+
 def test_toxic_words_are_learned(spark, none):
     texts = [(i, text(i, 40) + (" vile crude" if i % 4 == 0 else "") + text(-i, 9)) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
