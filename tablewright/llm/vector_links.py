@@ -1,9 +1,7 @@
-"""Link near-equal vectors by refining a graph of neighbours.
+"""Link near-equal vectors by comparing those that fall into one cell of the space.
 
-Vectors start with neighbours from random cuts of the space. Then each round introduces a vector's neighbours, and those it is a
-neighbour of, to each other, and every vector keeps the closest it has met. Recall is audited on a fixed
-set of vectors compared with all; rounds go on until it is high enough. A vector whose list is
-full of near-equal ones may have more: its list is enlarged to its whole component, whose members are all compared.
+Random planes through the origin cut the space into cells, several times over, and all vectors of a cell are compared. Whatever
+hangs together by the links found is then compared in full, so links between vectors that never shared a cell count too.
 """
 
 from __future__ import annotations
@@ -19,16 +17,10 @@ from tablewright.llm.components import components, each_pair, hang
 from tablewright.llm.stored import stored
 from tablewright.sources import read_table
 
-#: Closest vectors that each keeps while the graph is refined.
-NEIGHBOURS = 8
-#: Random cuts at the start, and bits of each: a cell holds few vectors unless they are alike.
+#: Random cuts of the space, and planes of each.
 CUTS, BITS = 6, 10
-#: Vectors of the audit, at most.
-AUDITED = 500
-RECALL = 0.98
-ROUNDS = 6
-#: Vectors that meet in one group.
-TOGETHER = 64
+#: Cells hold vectors rounded to 16 bits a number, which moves a cosine by less than this.
+ROUNDING = 0.002
 
 
 def _unit(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,33 +28,6 @@ def _unit(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r[0] for r in rows], np.int64), np.frombuffer(b"".join(r[1] for r in rows), np.float64).reshape(len(rows), -1)
 
 
-def _closest(rows: list[tuple]) -> Iterator[tuple[int, int, float]]:
-    """Of each vector in a group, the closest others."""
-    ids, vectors = _unit(rows)
-    if len(ids) < 2:
-        return
-    cosine = vectors @ vectors.T
-    cosine[ids[:, None] == ids] = -2
-    k = min(NEIGHBOURS, len(ids) - 1)
-    best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    for i, found in enumerate(best.tolist()):
-        yield from ((int(ids[i]), int(ids[j]), float(cosine[i, j])) for j in found if cosine[i, j] > -2)
-
-
-def _keep(found: DataFrame) -> DataFrame:
-    """The closest neighbours of each vector."""
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False), 1, NEIGHBOURS)
-    return found.groupBy("node").agg(nearest.alias("n")).select("node", F.explode("n").alias("n")).select("node", "n.other", "n.cosine")
-
-
-def _meet(groups: DataFrame, units: DataFrame) -> DataFrame:
-    """Neighbours found within groups (component, node); large groups are split at random."""
-    parts = groups.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("parts"))
-    split = F.xxhash64("component", F.pmod(F.xxhash64("node", "component"), "parts"))
-    groups = groups.join(parts, "component").select(split.alias("component"), "node")
-    return each_pair(groups.join(units, "node").select("node", "unit", "component"), _closest, "node long, other long, cosine double")
-
-
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
@@ -84,34 +49,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([np.array(v, np.float64).tobytes() for v in batch.column(1).to_pylist()], pa.binary())], ["node", "unit"])
 
     units = stored(usable.select("node", "v").mapInArrow(pack, "node long, unit binary"), "units")
-    planes = np.random.default_rng(8).standard_normal((length["n"], CUTS * BITS))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = np.random.default_rng(8).standard_normal((CUTS, length["n"], BITS))
         for batch in batches:
             ids, unit = _unit(list(zip(*(c.to_pylist() for c in batch.columns), strict=True)))
-            bits = (unit @ planes > 0).reshape(len(ids), CUTS, BITS) @ (1 << np.arange(BITS))
-            cell = bits + (np.arange(CUTS) << BITS)
-            yield pa.RecordBatch.from_arrays([pa.array(cell.ravel().astype(np.int64)), pa.array(np.repeat(ids, CUTS))], ["component", "node"])
-
-    graph = stored(_keep(_meet(units.mapInArrow(cells, "component long, node long"), units)), "neighbours")
-    audited = units.orderBy(F.xxhash64(F.lit(1), "node")).limit(AUDITED).collect()
-    audit_ids, audit = _unit([tuple(r) for r in audited])
+            rounded = pa.array([v.tobytes() for v in unit.astype(np.float16)], pa.binary())
+            for cut in range(CUTS):
+                cell = ((unit @ planes[cut] > 0) @ (1 << np.arange(BITS))) * CUTS + cut
+                yield pa.RecordBatch.from_arrays([pa.array(ids), rounded, pa.array(cell.astype(np.int64))], ["node", "rounded", "component"])
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, unit = _unit(list(zip(*(c.to_pylist() for c in batch.columns), strict=True)))
-            a, b = np.nonzero((audit @ unit.T >= threshold) & (audit_ids[:, None] != ids))
-            yield pa.RecordBatch.from_arrays([pa.array(audit_ids[a]), pa.array(ids[b])], ["node", "other"])
-
-    linked = stored(units.mapInArrow(exact, "node long, other long").groupBy("node").agg(F.count("*").alias("links")), "audit")
-    wanted = linked.agg(F.sum(F.least("links", F.lit(NEIGHBOURS)))).first()[0] or 0
-    for _ in range(ROUNDS):
-        both = graph.select(F.col("node").alias("component"), F.col("other").alias("node")).union(graph.select(F.col("other").alias("component"), "node"))
-        both = both.union(graph.select(F.col("node").alias("component"), "node")).distinct()
-        graph = stored(_keep(graph.union(_meet(both, units))), "neighbours")
-        met = graph.where(F.col("cosine") >= threshold).groupBy("node").count().join(linked, "node")
-        if (met.agg(F.sum(F.least("links", "count", F.lit(NEIGHBOURS)))).first()[0] or 0) >= RECALL * wanted:
-            break
+    def meet(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+        if len(rows) > 1:
+            rounded = np.frombuffer(b"".join(r[1] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
+            yield from hang(np.array([r[0] for r in rows], np.int64), rounded @ rounded.T >= threshold - ROUNDING)
 
     def count(rows: list[tuple]) -> Iterator[tuple[int, int, float]]:
         ids, unit = _unit(rows)
@@ -122,7 +73,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         low = dict(hang(ids, close))
         yield from ((i, low.get(i, i), n) for i, n in zip(ids.tolist(), (close * once).sum(1).tolist(), strict=True) if n)
 
-    alike = components(graph.where(F.col("cosine") >= threshold).select("node", "other"))
+    cells = units.mapInArrow(cells, "node long, rounded binary, component long")
+    alike = components(stored(each_pair(cells, meet, "node long, low long").distinct(), "near"))
     links = stored(each_pair(units.join(alike, "node").select("node", "unit", "component"), count, "node long, low long, links double"), "vector-links")
     counts = links.groupBy("node").agg(F.round(F.sum("links")).cast("long").alias("links"))
     found = counts.join(components(links.select("node", "low")), "node", "left")

@@ -160,6 +160,17 @@ def test_links_equal_all_cosines(spark):
     assert near_vectors(df.limit(0)).count() == 0
 
 
+def test_dense_groups_link_with_each_other(spark):
+    rng = np.random.default_rng(2)
+    centre, aside = np.eye(64)[0], np.eye(64)[1]
+    groups = [centre + side * 0.13 * aside + 0.0045 * rng.standard_normal((20, 64)) for side in (-1, 1)]
+    unit = np.concatenate(groups) / np.linalg.norm(np.concatenate(groups), axis=1)[:, None]
+    cosine = unit @ unit.T
+    assert cosine[:20, :20].min() > 0.995 and 0.95 < cosine[:20, 20:].min() and cosine[:20, 20:].max() < 0.98
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    assert {(r["n_links"], r["component_id"]) for r in near_vectors(df).collect()} == {(39, 0)}
+
+
 def test_edits_and_likeness(spark, tmp_path):
     spark.createDataFrame([r[:5] for r in rows()[:15]], SCHEMA.rsplit(", ", 2)[0]).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     found = {r["doc_id"]: r for r in edits_fingerprinted(spark, str(tmp_path)).collect()}
