@@ -1,7 +1,9 @@
 """Link near-equal vectors by comparing those that fall into one cell of the space.
 
-Random planes through the origin cut the space into cells, several times over, and all vectors of a cell are compared. Whatever
-hangs together by the links found is then compared in full, so links between vectors that never shared a cell count too.
+Random planes through the origin cut the space into cells, several times over, and all vectors of a cell are compared. A plane
+parts two vectors with a chance that depends on their angle only, so the number of cuts follows from the threshold: linked vectors
+share a cell in one of them at least, in a table of any size and kind. Whatever hangs together by the links found is then
+compared in full, so links between vectors that never shared a cell count too.
 """
 
 from __future__ import annotations
@@ -17,8 +19,14 @@ from tablewright.llm.components import components, each_pair, hang
 from tablewright.llm.stored import stored
 from tablewright.sources import read_table
 
-#: Random cuts of the space, and planes of each.
-CUTS, BITS = 6, 10
+#: Chance that two linked vectors share no cell, at most.
+MISSED = 1e-6
+#: Planes of a cut, at most.
+MOST_BITS = 40
+#: Comparisons that take as long as bringing a vector to its cell.
+MOVE = 300
+#: Vectors whose angles tell how full cells get.
+SAMPLE = 300
 #: Cells hold vectors rounded to 16 bits a number, which moves a cosine by less than this.
 ROUNDING = 0.002
 
@@ -28,6 +36,20 @@ def _unit(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r[0] for r in rows], np.int64), np.frombuffer(b"".join(r[1] for r in rows), np.float64).reshape(len(rows), -1)
 
 
+def cuts(sample: np.ndarray, rows: int, threshold: float) -> tuple[int, int]:
+    """Number of cuts and planes of each: the cheapest that keep to ``MISSED``, from some of the unit vectors and the number of all."""
+    cosine = (sample @ sample.T)[np.triu_indices(len(sample), 1)]
+    linked = 1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi
+    apart = 1 - np.arccos(np.clip(cosine[cosine < threshold], -1, 1)) / np.pi
+
+    def cost(bits: int) -> tuple[float, int, int]:
+        chance = linked**bits
+        count = 1 if chance > 1 - MISSED else int(np.ceil(np.log(MISSED) / np.log1p(-chance))) if chance > 1e-12 else 1 << 40
+        return count * (MOVE + rows * (apart**bits).sum() / max(1, len(cosine))), count, bits
+
+    return min(map(cost, range(MOST_BITS + 1)))[1:]
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
@@ -50,13 +72,16 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     units = stored(usable.select("node", "v").mapInArrow(pack, "node long, unit binary"), "units")
 
+    some = units.orderBy(F.xxhash64(F.lit(1), "node")).limit(SAMPLE).collect()
+    count_cuts, bits = cuts(_unit([tuple(r) for r in some])[1], units.count(), threshold)
+
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(8).standard_normal((CUTS, length["n"], BITS))
+        planes = np.random.default_rng(8).standard_normal((count_cuts, length["n"], bits))
         for batch in batches:
             ids, unit = _unit(list(zip(*(c.to_pylist() for c in batch.columns), strict=True)))
             rounded = pa.array([v.tobytes() for v in unit.astype(np.float16)], pa.binary())
-            for cut in range(CUTS):
-                cell = ((unit @ planes[cut] > 0) @ (1 << np.arange(BITS))) * CUTS + cut
+            for cut in range(count_cuts):
+                cell = ((unit @ planes[cut] > 0) @ (1 << np.arange(bits))) * count_cuts + cut
                 yield pa.RecordBatch.from_arrays([pa.array(ids), rounded, pa.array(cell.astype(np.int64))], ["node", "rounded", "component"])
 
     def meet(rows: list[tuple]) -> Iterator[tuple[int, int]]:

@@ -22,7 +22,7 @@ from tablewright.llm.sharding import byte_shards
 from tablewright.llm.stored import row_key
 from tablewright.llm.token_counts import count_words, log_chances
 from tablewright.llm.toxicity import learn, passages, toxicity
-from tablewright.llm.vector_links import near_vectors
+from tablewright.llm.vector_links import cuts, near_vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, size int"
 
@@ -171,6 +171,26 @@ def test_dense_groups_link_with_each_other(spark):
     assert {(r["n_links"], r["component_id"]) for r in near_vectors(df).collect()} == {(39, 0)}
 
 
+def test_few_links_among_many_vectors_are_found(spark):
+    rng = np.random.default_rng(3)
+    unit = rng.standard_normal((12_000, 64))
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    for i in range(30):
+        aside = unit[100 + i] - (unit[100 + i] @ unit[i]) * unit[i]
+        unit[100 + i] = 0.951 * unit[i] + np.sqrt(1 - 0.951**2) * aside / np.linalg.norm(aside)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df).where("n_links > 0").collect()}
+    assert found == {i + add: (1, i) for i in range(30) for add in (0, 100)}
+
+
+def test_cuts_grow_with_the_table():
+    sample = np.random.default_rng(4).standard_normal((300, 64))
+    sample /= np.linalg.norm(sample, axis=1)[:, None]
+    plans = [cuts(sample, 10**k, 0.95) for k in range(2, 10)]
+    assert plans[0] == (1, 0) and plans == sorted(plans) and plans[-1][1] > 16
+    assert all(not bits or (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** count <= 1e-6 for count, bits in plans)
+
+
 def test_edits_and_likeness(spark, tmp_path):
     spark.createDataFrame([r[:5] for r in rows()[:15]], SCHEMA.rsplit(", ", 2)[0]).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     found = {r["doc_id"]: r for r in edits_fingerprinted(spark, str(tmp_path)).collect()}
