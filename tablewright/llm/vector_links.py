@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import components, each_pair, hang
@@ -53,7 +53,7 @@ def cuts(sample: np.ndarray, rows: int, threshold: float) -> tuple[int, int]:
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
-    Vectors link when their cosine is at least ``threshold``. Null or zero vectors, those of another length than most, and those
+    Vectors link when their cosine is at least ``threshold``. Only vectors of one length do. Null or zero vectors, and those
     with null or non-finite components link with nothing; so do rows without vec_id. component_id is the smallest vec_id reachable, and only that
     row is kept. Rows with one vec_id count as one, with the greatest of their vectors.
     """
@@ -61,10 +61,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("node").isNotNull() & (F.size("v") > 0) & finite).withColumn("norm", norm).where((F.col("norm") > 0) & (F.col("norm") < float("inf")))
-    length = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    usable = usable.where(F.size("v") == length["n"]).groupBy("node").agg(F.max(F.transform("v", lambda x: x / F.col("norm"))).alias("v"))
+    usable = usable.groupBy("node").agg(F.max(F.transform("v", lambda x: x / F.col("norm"))).alias("v"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,17 +69,26 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     units = stored(usable.select("node", "v").mapInArrow(pack, "node long, unit binary"), "units")
 
-    some = units.orderBy(F.xxhash64(F.lit(1), "node")).limit(SAMPLE).collect()
-    count_cuts, bits = cuts(_unit([tuple(r) for r in some])[1], units.count(), threshold)
+    sized = units.withColumn("size", F.length("unit"))
+    place = F.row_number().over(Window.partitionBy("size").orderBy(F.xxhash64(F.lit(1), "node")))
+    some = sized.withColumn("place", place).where(F.col("place") <= SAMPLE).select("node", "unit", "size").collect()
+    plans, first = {}, 0  # cuts, planes and first cell of each size
+    for size, rows in sorted(sized.groupBy("size").count().collect()):
+        count_cuts, bits = cuts(_unit([r for r in some if r["size"] == size])[1], rows, threshold)
+        plans[size] = count_cuts, bits, first
+        first += count_cuts << bits
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(8).standard_normal((count_cuts, length["n"], bits))
+        planes = {size: np.random.default_rng(8).standard_normal((n, size // 8, bits)) for size, (n, bits, _) in plans.items()}
         for batch in batches:
-            ids, unit = _unit(list(zip(*(c.to_pylist() for c in batch.columns), strict=True)))
-            rounded = pa.array([v.tobytes() for v in unit.astype(np.float16)], pa.binary())
-            for cut in range(count_cuts):
-                cell = ((unit @ planes[cut] > 0) @ (1 << np.arange(bits))) * count_cuts + cut
-                yield pa.RecordBatch.from_arrays([pa.array(ids), rounded, pa.array(cell.astype(np.int64))], ["node", "rounded", "component"])
+            rows = list(zip(*(c.to_pylist() for c in batch.columns), strict=True))
+            for size in {len(r[1]) for r in rows}:
+                ids, unit = _unit([r for r in rows if len(r[1]) == size])
+                rounded = pa.array([v.tobytes() for v in unit.astype(np.float16)], pa.binary())
+                count_cuts, bits, first = plans[size]
+                for cut in range(count_cuts):
+                    cell = first + ((unit @ planes[size][cut] > 0) @ (1 << np.arange(bits))) * count_cuts + cut
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), rounded, pa.array(cell.astype(np.int64))], ["node", "rounded", "component"])
 
     def meet(rows: list[tuple]) -> Iterator[tuple[int, int]]:
         if len(rows) > 1:

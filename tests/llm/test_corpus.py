@@ -171,6 +171,13 @@ def test_dense_groups_link_with_each_other(spark):
     assert {(r["n_links"], r["component_id"]) for r in near_vectors(df).collect()} == {(39, 0)}
 
 
+def test_vectors_link_within_their_length(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [2.0, 0.1], [5.0], [1.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(df).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5)}
+
+
 def test_few_links_among_many_vectors_are_found(spark):
     rng = np.random.default_rng(3)
     unit = rng.standard_normal((12_000, 64))
