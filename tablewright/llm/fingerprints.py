@@ -1,10 +1,9 @@
 """Fingerprints whose agreement estimates how alike two weighted documents are.
 
-A document is a set of word shingles weighted by how often they occur. Each shingle draws two gamma numbers and a uniform
-one from its hash, which turn its weight into a sample and a waiting time; the shingle with the least time wins. Any
+A document is a set of word shingles weighted by how often they occur. In each of ``SLOTS`` draws every shingle gets two gamma
+numbers and a uniform one from its hash, which turn its weight into a sample and a waiting time; the shingle with the least time wins. Any
 document draws alike, so two agree on the winner with a probability equal to their
-generalised Jaccard similarity: the sum of smaller weights over the sum of larger ones. Every shingle takes part in one
-of ``SLOTS`` draws, which its hash picks, so a document is read once and not once for each draw.
+generalised Jaccard similarity: the sum of smaller weights over the sum of larger ones.
 """
 
 from __future__ import annotations
@@ -24,25 +23,26 @@ MOST_RANGES = 4096
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def _uniforms(term: str, seed: int) -> tuple[Column, Column]:
-    """Two uniform numbers between 0 and 1 from a hash."""
-    bits = F.xxhash64(F.lit(seed), term)
+def _uniforms(seed: int) -> tuple[Column, Column]:
+    """Two uniform numbers between 0 and 1 from a hash of term and slot."""
+    bits = F.xxhash64(F.lit(seed), "slot", "term")
     return (F.shiftrightunsigned(bits, 32) + 0.5) / 2.0**32, (F.pmod(bits, F.lit(1 << 32)) + 0.5) / 2.0**32
 
 
 def weighted_samples(terms: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, fingerprint) from rows (keys, term, weight) with one row for each term of a document.
 
-    fingerprint is a sorted array of longs, slot * 2**24 + sample. A slot without terms is left out.
+    fingerprint is a sorted array of longs, slot * 2**24 + sample.
     """
-    (a, b), (c, d), (offset, _) = _uniforms("term", 1), _uniforms("term", 2), _uniforms("term", 3)
+    (a, b), (c, d), (offset, _) = _uniforms(1), _uniforms(2), _uniforms(3)
+    terms = terms.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
     terms = terms.withColumn("r", -F.ln(a * b)).withColumn("c", -F.ln(c * d)).withColumn("offset", offset)
     terms = terms.withColumn("step", F.floor(F.ln("weight") / F.col("r") + F.col("offset")))
     time = F.ln("c") - F.col("r") * (F.col("step") - F.col("offset") + 1)
     sample = F.pmod(F.xxhash64("term", "step"), F.lit(1 << 24))
     # the least time with its sample, as one number: 38 bits of time above 24 of sample
     ordered = F.shiftleft(F.greatest(F.lit(0), F.least(F.lit((1 << 38) - 1), ((time + 512) * (1 << 28)).cast("long"))), 24) + sample
-    slots = terms.groupBy(*keys, F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.min(ordered).alias("least"))
+    slots = terms.groupBy(*keys, "slot").agg(F.min(ordered).alias("least"))
     value = F.shiftleft(F.col("slot"), 24) + F.pmod("least", F.lit(1 << 24))
     return slots.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("fingerprint"))
 

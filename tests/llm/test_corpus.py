@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.curriculum import training_order, training_times
-from tablewright.llm.fingerprints import edits_fingerprinted
+from tablewright.llm.fingerprints import edits_fingerprinted, likeness, weighted_samples
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.merge_dropout import decode, encode, merge_long, merge_short, skips
 from tablewright.llm.ngram_join import similar_documents
@@ -198,6 +198,14 @@ def test_cuts_grow_with_the_table():
     assert all(not bits or (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** count <= 1e-6 for count, bits in plans)
 
 
+def test_heavy_terms_weigh_in_likeness(spark):
+    terms = [(doc, 7, 1000) for doc in (0, 1)] + [(doc, 1000 * (doc + 1) + i, 1) for doc in (0, 1) for i in range(50)]
+    prints = weighted_samples(spark.createDataFrame(terms, "doc long, term long, weight long"), ["doc"])
+    a, b = (prints.where(F.col("doc") == i).select(F.col("fingerprint").alias(n)) for i, n in enumerate("ab"))
+    found = a.crossJoin(b).select(F.size("a"), likeness(F.col("a"), F.col("b"))).first()
+    assert found[0] == 128 and 0.8 < found[1] < 1  # 1000 / 1100 on average
+
+
 def test_edits_and_likeness(spark, tmp_path):
     spark.createDataFrame([r[:5] for r in rows()[:15]], SCHEMA.rsplit(", ", 2)[0]).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     found = {r["doc_id"]: r for r in edits_fingerprinted(spark, str(tmp_path)).collect()}
