@@ -9,7 +9,8 @@ are brought together by hash instead, and few of them:
 2. Stretches whose anchor occurs once can't hold a copy; a Bloom filter drops them.
 3. Stretches that are equal as a whole are copies throughout. They are grouped by hash.
 4. Only where one anchor has different stretches around it, at the rims of copies and at edits, are
-   single strings compared: one stretch of each kind, dealt into groups of bounded size.
+   single strings compared: one stretch of each kind, dealt into groups of bounded size. Each group counts its
+   distinct strings, the counts are added up by string, and those that occur again are marked in every group that has them.
 """
 
 from __future__ import annotations
@@ -57,6 +58,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     return text[new], first - offsets[text[new]], last - offsets[text[new]], anchors[new], stretch(total, first, last + length)
 
 
+def _dealt(kinds: DataFrame) -> DataFrame:
+    """(row, start, last, anchor, part) of the first stretch of each kind, where an anchor has several; about ``GROUP`` share anchor and part."""
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    part = F.pmod(F.xxhash64("row", "start"), F.ceil(F.col("kinds") / GROUP)).cast("int")
+    return kinds.join(mixed, "anchor").select("first.*", "anchor", "kinds").select("row", "start", "last", "anchor", part.alias("part"))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False) -> DataFrame:
     """(row, start, end) of byte spans made of strings of ``length`` bytes that occur elsewhere too.
 
@@ -90,9 +98,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False)
         whole = whole.where(F.struct("row", "start", "last") != F.col("first"))
     whole = whole.select("row", "start", (F.col("last") + length).alias("end"))
 
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    rims = kinds.join(mixed, "anchor").select("first.*", "anchor", F.ceil(F.col("kinds") / GROUP).cast("int").alias("parts"))
-    rims = stored(rims.groupBy("row").agg(F.collect_list(F.struct("start", "last", "anchor", "parts")).alias("rims")), "rims")
+    rims = stored(_dealt(kinds).groupBy("row").agg(F.collect_list(F.struct("start", "last", "anchor", "part")).alias("rims")), "rims")
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,23 +107,34 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False)
                 for rim in rims:
                     starts = np.arange(rim["start"], rim["last"] + 1)
                     strings = stretch(total, starts, starts + length)
-                    part = (strings >> np.uint64(20)) % np.uint64(rim["parts"])
-                    out += [(row, rim["anchor"], int(p), starts[part == p].astype(np.int32).tobytes(), strings[part == p].tobytes()) for p in np.unique(part)]
+                    out.append((row, rim["anchor"], rim["part"], starts.astype(np.int32).tobytes(), strings.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["row", "anchor", "part", "starts", "strings"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Anchor and part, row, start and hash of every string, and the other rows of each group."""
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        for _, group in itertools.groupby(rows, lambda r: r[1:3]):
+        for key, group in itertools.groupby(rows, lambda r: r[1:3]):
             group = list(group)
-            starts = np.concatenate([np.frombuffer(r[3], np.int32) for r in group])
-            strings = np.concatenate([np.frombuffer(r[4], np.uint64) for r in group])
-            row = np.repeat(np.array([r[0] for r in group]), [len(r[3]) // 4 for r in group])
+            held, rest = [r for r in group if r[3] is not None], [r for r in group if r[3] is None]
+            starts = np.concatenate([np.frombuffer(r[3], np.int32) for r in held])
+            strings = np.concatenate([np.frombuffer(r[4], np.uint64) for r in held])
+            yield key, np.repeat(np.array([r[0] for r in held]), [len(r[3]) // 4 for r in held]), starts, strings, rest
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (anchor, part), row, starts, strings, _ in grouped(batches):
             order = np.lexsort((starts, row, strings))
-            same = strings[order[1:]] == strings[order[:-1]]
-            found = np.zeros(len(order), bool)
-            found[order[1:]] = same
-            if not keep_first:
-                found[order[:-1]] |= same
+            new = np.flatnonzero(np.concatenate([[True], strings[order[1:]] != strings[order[:-1]]]))
+            first = order[new]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(new), anchor)), pa.array(np.full(len(new), part, np.int32)), pa.array(strings[first].view(np.int64)), pa.array(np.diff(np.append(new, len(order)))), pa.array(row[first]), pa.array(starts[first])],
+                ["anchor", "part", "string", "copies", "row", "start"])
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row, starts, strings, again in grouped(batches):
+            found = np.isin(strings, np.array([r[5] for r in again], np.int64).view(np.uint64))
+            if keep_first:
+                firsts = {(r[0], r[6]) for r in again}
+                found &= np.array([place not in firsts for place in zip(row.tolist(), starts.tolist(), strict=True)], bool)
             order = np.lexsort((starts[found], row[found]))
             row, starts = row[found][order], starts[found][order]
             new = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (starts[1:] != starts[:-1] + 1)])[: len(row)])
@@ -125,8 +142,13 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False)
             yield pa.RecordBatch.from_arrays([pa.array(row[new]), pa.array(starts[new]), pa.array(ends.astype(np.int32))], ["row", "start", "end"])
 
     needed = texts.where(Seen(rims.select("row"), again=False).has("row"))
-    strings = needed.join(rims, "row").select("row", F.col("text").cast("binary"), "rims").mapInArrow(single, "row long, anchor long, part int, starts binary, strings binary")
-    partial = strings.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(compare, "row long, start int, end int")
+    strings = stored(needed.join(rims, "row").select("row", F.col("text").cast("binary"), "rims").mapInArrow(single, "row long, anchor long, part int, starts binary, strings binary"), "strings")
+    group = ["anchor", "part"]
+    counts = stored(strings.repartition(*group).sortWithinPartitions(*group).mapInArrow(count, "anchor long, part int, string long, copies long, row long, start int"), "string-counts")
+    again = counts.groupBy("string").agg(F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first")).where("copies > 1")
+    again = counts.select(*group, "string").join(again, "string").select("first.row", *group, "string", "first.start")
+    both = strings.unionByName(again, allowMissingColumns=True).select("row", *group, "starts", "strings", "string", "start")
+    partial = both.repartition(*group).sortWithinPartitions(*group).mapInArrow(mark, "row long, start int, end int")
     return whole.union(partial)
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.llm import repeated_passages
 from tablewright.llm.curriculum import training_order, training_times
 from tablewright.llm.fingerprints import edits_fingerprinted, likeness, weighted_samples
 from tablewright.llm.line_dedup import drop_repeated_lines
@@ -72,6 +73,29 @@ def test_repeated_spans_equal_a_search_for_every_string(spark, none):
     assert repeated_spans(none).count() == 0
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_of_many_texts_is_compared_in_small_groups(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeated_passages, "GROUP", 5)
+    passage = text(9, 12)[:50]
+    texts = {i: text(100 + i, 12) + passage + text(200 + i, 12) for i in range(80)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = {r["row"]: r["doc_id"] for r in df.select("doc_id", row_key().alias("row")).collect()}
+    marked = {i: set() for i in texts}
+    for r in repeated_spans(df, length=40, keep_first=keep_first).collect():
+        marked[rows[r["row"]]] |= set(range(r["start"], r["end"]))
+    data = {i: t.encode() for i, t in texts.items()}
+    count, first = Counter(d[k : k + 40] for d in data.values() for k in range(len(d) - 39)), {}
+    for row in sorted(rows):
+        for k in range(len(data[rows[row]]) - 39):
+            first.setdefault(data[rows[row]][k : k + 40], (rows[row], k))
+    assert marked == {i: {k + j for k in range(len(d) - 39) if count[s := d[k : k + 40]] > 1 and not (keep_first and first[s] == (i, k)) for j in range(40)} for i, d in data.items()}
+
+
+def test_kinds_around_one_anchor_are_dealt_by_row(spark):
+    kinds = spark.range(4000).selectExpr("7L anchor", "id whole", "named_struct('row', id, 'start', 3, 'last', 90) first")
+    assert repeated_passages._dealt(kinds).groupBy("anchor", "part").count().agg(F.max("count")).first()[0] < 2 * repeated_passages.GROUP
+
+
 def test_similar_documents_equal_all_pairs(docs, none):
     found = {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()}
     assert [found[i] for i in (5, 6, 7, 8)] == [5, 5, 5, 5]
