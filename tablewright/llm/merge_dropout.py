@@ -2,15 +2,16 @@
 
 Training on varied segmentations of the same words makes models robust. Candidate merges of a word wait on an
 agenda, best first. When one is due, a keyed hash may skip it, so the word ends in other, smaller pieces, which still
-decode to the same text. The hash takes a seed, one of ``VARIANTS`` numbers that the document and the word's place pick, and
-the merge; reruns agree, and a worker remembers how it has cut frequent words.
+decode to the same text. The hash takes a seed, the document and the pass over it, the word's place and the merge, so reruns agree and
+every occurrence of a word varies by itself. A worker remembers how frequent words are cut without skips, and by which merges; only where
+one of these is skipped is a word cut anew.
 """
 
 from __future__ import annotations
 
 import heapq
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,21 +23,29 @@ from tablewright.llm.rolling import mix
 from tablewright.llm.stored import documents, row_key
 from tablewright.sources import read_table
 
-VARIANTS = 4
-#: Words that a worker remembers for each variant.
+#: Words that a worker remembers.
 REMEMBERED = 400_000
 #: Letters from which a word is cut with a heap and not remembered.
 SHORT = 50
-PLACES = 8
+WHOLE = (1 << 64) - 1
 
+Skips = Callable[[int, int], bool]
 
-def skips(vocabulary: Vocabulary, dropout: float, key: int) -> bytes:
-    """Whether the merge into the piece of a rank, at a letter of its word (counted modulo ``PLACES``), is left out: 0 or 1 for each."""
-    hashes = mix(np.arange(len(vocabulary.scores) * PLACES, dtype=np.uint64) + (np.uint64(key) << np.uint64(32)))
-    return ((hashes >> np.uint64(11)) * 2.0**-53 < dropout).tobytes()
 
+def skips(dropout: float, key: int) -> Skips:
+    """Whether the merge into the piece of a rank, at a letter of its word, is left out; ``key`` stands for the word's occurrence."""
+    limit = int(dropout * WHOLE)
 
-def segment(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[int]:
+    def skipped(rank: int, letter: int) -> bool:
+        x = (key + (rank << 32) + letter) & WHOLE  # as ``mix`` does
+        x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9 & WHOLE
+        x = (x ^ (x >> 27)) * 0x94D049BB133111EB & WHOLE
+        return x ^ (x >> 31) < limit
+
+    return skipped
+
+
+def segment(unit: str, vocabulary: Vocabulary, skipped: Skips) -> list[int]:
     """Ids of a word's pieces. Of two merges with one score the left one comes first."""
     out: list[int] = []
     for part in (merge_short if len(unit) < SHORT else merge_long)(unit, vocabulary, skipped):
@@ -48,14 +57,14 @@ def segment(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[int]:
     return out
 
 
-def merge_short(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
+def merge_short(unit: str, vocabulary: Vocabulary, skipped: Skips) -> list[str]:
     """The agenda is a plain list, one entry for every two neighbours: quickest for words of common length."""
     rank, none = vocabulary.ranks.get, len(vocabulary.scores)
     parts, starts = list(unit), list(range(len(unit)))
     agenda = [rank(a + b, none) for a, b in itertools.pairwise(parts)]
     while agenda and (best := min(agenda)) < none:
         i = agenda.index(best)
-        if skipped[best * PLACES + starts[i] % PLACES]:
+        if skipped(best, starts[i]):
             agenda[i] = none
             continue
         parts[i] = merged = parts[i] + parts[i + 1]
@@ -67,7 +76,7 @@ def merge_short(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
     return parts
 
 
-def merge_long(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
+def merge_long(unit: str, vocabulary: Vocabulary, skipped: Skips) -> list[str]:
     """The agenda is a heap, so that texts without spaces take little more than linear time."""
     ranks = vocabulary.ranks
     parts: list[str] = list(unit)
@@ -86,7 +95,7 @@ def merge_long(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
         right = after[left]
         if not parts[left] or right >= len(parts) or parts[left] + parts[right] != merged:
             continue  # one side has been merged otherwise
-        if skipped[rank * PLACES + left % PLACES]:
+        if skipped(rank, left):
             continue
         parts[left], parts[right], after[left] = merged, "", after[right]
         if after[left] < len(parts):
@@ -98,13 +107,15 @@ def merge_long(unit: str, vocabulary: Vocabulary, skipped: bytes) -> list[str]:
 
 
 class _Words(dict):
-    """Ids of words in one variant, found when first asked for."""
+    """Ids of words cut without skips, and the merges that led there, found when first asked for."""
 
-    def __init__(self, vocabulary: Vocabulary, skipped: bytes):
-        self.how = vocabulary, skipped
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
 
-    def __missing__(self, unit: str) -> list[int]:
-        found = segment(unit, *self.how)
+    def __missing__(self, unit: str) -> tuple[list[int], bytes]:
+        merges: list[int] = []
+        ids = segment(unit, self.vocabulary, lambda rank, letter: merges.append((rank << 32) + letter) or False)
+        found = ids, np.array(merges, np.uint64).tobytes()
         if len(self) >= REMEMBERED:
             self.clear()
         if len(unit) < SHORT:
@@ -116,21 +127,23 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
     """(doc_id, tokens, n_tokens, lossless) for every row; ``lossless`` says that decoding gave the text back.
 
     ``model`` is the path of a SentencePiece model on every worker. With ``dropout`` 0 the ids are those of the library. A null text
-    has null tokens; an empty one has none.
+    has null tokens; an empty one has none. Where ``docs`` has a column pass, repeated rows vary by it.
     """
-    keys = [int(k) for k in mix(np.arange(VARIANTS, dtype=np.uint64) + np.uint64(seed * VARIANTS + 1)) >> np.uint64(32)]
+    start, limit = np.uint64((seed * 0x9E3779B97F4A7C15) & WHOLE), np.uint64(int(dropout * WHOLE))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, memory = vocabulary(model), remembered("pieces", model, dropout, seed)
-        if not memory:
-            memory |= {key: _Words(known, skips(known, dropout, key)) for key in keys}
-        variants = [memory[key] for key in keys]
+        known, memory = vocabulary(model), remembered("pieces", model)
+        words = memory.setdefault("words", _Words(known))
 
         def tokens(row: int, text: str) -> list[int]:
             units = UNIT.findall(" " + text)
-            found: list[list[int]] = [[]] * len(units)
-            for place in range(VARIANTS):  # neighbouring words are cut by different variants
-                found[place::VARIANTS] = map(variants[(row + place) % VARIANTS].__getitem__, units[place::VARIANTS])
+            found, merges = map(list, zip(*map(words.__getitem__, units), strict=True))
+            if dropout:
+                keys = mix(mix(np.array([row], np.int64).view(np.uint64) + start) + np.arange(len(units), dtype=np.uint64))
+                place = np.repeat(np.arange(len(units)), [len(m) // 8 for m in merges])
+                hit = mix(np.frombuffer(b"".join(merges), np.uint64) + keys[place]) < limit
+                for i in np.unique(place[hit]).tolist():
+                    found[i] = segment(units[i], known, skips(dropout, int(keys[i])))
             return list(itertools.chain.from_iterable(found))
 
         for batch in batches:
@@ -143,7 +156,11 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
                     [part.column(1), pa.array(found, pa.list_(pa.int32())), pa.array([None if x is None else len(x) for x in found], pa.int64()), pa.array(same, pa.bool_())],
                     ["doc_id", "tokens", "n_tokens", "lossless"])
 
-    return documents(docs).select(row_key().alias("row"), "doc_id", "text").mapInArrow(work, "doc_id long, tokens array<int>, n_tokens long, lossless boolean")
+    if "pass" in docs.columns:
+        docs = docs.select(F.xxhash64("doc_id", "text", "pass").alias("row"), F.col("doc_id").cast("long"), "text")
+    else:
+        docs = documents(docs).select(row_key().alias("row"), "doc_id", "text")
+    return docs.mapInArrow(work, "doc_id long, tokens array<int>, n_tokens long, lossless boolean")
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:

@@ -132,10 +132,25 @@ def test_dropout_changes_pieces_and_never_texts(docs, none):
     assert encode(none, model).count() == 0
 
 
+def test_every_occurrence_and_pass_varies_by_itself(spark):
+    df = spark.createDataFrame([(1, "international " * 300, i) for i in range(2)], "doc_id long, text string, pass int")
+    a, b = (r["tokens"] for r in encode(df, default_path(), 0.3).collect())
+    assert a != b
+    pieces, word, kinds = vocabulary(default_path()).texts, b"", set()
+    cut: list[int] = []
+    for i in a:
+        if pieces[i].startswith(b" ") and word:
+            kinds.add(tuple(cut))
+            word, cut = b"", []
+        word += pieces[i]
+        cut.append(i)
+    assert len(kinds) > 20
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
 def test_both_agendas_merge_alike(dropout):
     known = vocabulary(default_path())
-    skipped = skips(known, dropout, 7)
+    skipped = skips(dropout, 7)
     for word in ["", "a", " ", "aaaaaaaaaaaa", " the", " international,", *(" " + w for w in text(3, 300).split())]:
         assert merge_short(word, known, skipped) == merge_long(word, known, skipped)
 
