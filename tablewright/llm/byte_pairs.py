@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -26,10 +26,12 @@ from tablewright.llm.stored import documents, stored
 from tablewright.sources import read_table
 
 #: Words that the broadcast table holds, at most.
-TABLE = 1 << 19
+TABLE = 1 << 18
 #: Rarer words that a worker remembers, and the bytes from which it doesn't.
-REMEMBERED, LONG = 1 << 17, 64
+REMEMBERED, LONG = 1 << 16, 64
 NAME = "byte_bpe_50k.json"
+DECODED = "doc_id long, tokens array<int>, text string"
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
 #: What follows an apostrophe in the contractions that are words of their own: one letter, or two.
@@ -121,35 +123,35 @@ def words(path: str) -> Words:
 
 
 class WordTable:
-    """Ids of frequent words; workers look words up in it and add a bounded number of rarer ones."""
+    """Ids of frequent words; workers look words up in it and remember a bounded number of rarer ones."""
 
     def __init__(self, table: pa.Table):
-        self.table = table
+        self.words, self.ids = (table.column(c).combine_chunks() for c in ("word", "ids"))
+
+    def __getstate__(self) -> dict:
+        return {"words": self.words, "ids": self.ids}
 
     @cached_property
-    def known(self) -> dict[str, list[int]]:
-        ids = self.table.column("ids").combine_chunks()
-        flat, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy()
-        return {w: flat[a:b] for w, a, b in zip(self.table.column("word").to_pylist(), ends[:-1].tolist(), ends[1:].tolist(), strict=True)}
+    def places(self) -> dict[str, int]:
+        return {w: i for i, w in enumerate(self.words.to_pylist())}
 
     @cached_property
     def rare(self) -> dict[str, list[int]]:
         return {}
 
-    def __getstate__(self) -> dict:
-        return {"table": self.table}
-
-    def ids(self, distinct: list[str], by: Words) -> list[np.ndarray]:
-        found = [self.known.get(w) for w in distinct]
-        found = [self.rare.get(w) if x is None else x for w, x in zip(distinct, found, strict=True)]
-        missing = [i for i, x in enumerate(found) if x is None]
-        if len(self.rare) + len(missing) > REMEMBERED:
+    def look_up(self, distinct: list[str], by: Words) -> pa.ListArray:
+        """The ids of each word."""
+        places = np.array([self.places.get(w, -1) for w in distinct], np.int64)
+        others = [distinct[i] for i in np.flatnonzero(places < 0).tolist()]
+        places[places < 0] = len(self.ids) + np.arange(len(others))
+        missing = [w for w in others if w not in self.rare]
+        new = dict(zip(missing, by.encode(missing), strict=True))
+        ids = pa.array([new[w] if w in new else self.rare[w] for w in others], self.ids.type)
+        if len(self.rare) + len(new) > REMEMBERED:
             self.rare.clear()
-        for i, x in zip(missing, by.encode([distinct[i] for i in missing]), strict=True):
-            found[i] = np.array(x, np.int32)
-            if len(distinct[i]) < LONG:
-                self.rare[distinct[i]] = found[i]
-        return found
+        if len(new) <= REMEMBERED:
+            self.rare.update((w, x) for w, x in new.items() if len(w) < LONG)
+        return pa.chunked_array([self.ids, ids]).take(pa.array(places)).combine_chunks()
 
 
 def word_table(docs: DataFrame, path: str, size: int = TABLE) -> WordTable:
@@ -175,30 +177,32 @@ def word_table(docs: DataFrame, path: str, size: int = TABLE) -> WordTable:
     return WordTable(counts.where(level >= least).select("word").mapInArrow(encode, "word string, ids array<int>").toArrow())
 
 
-def encode(docs: DataFrame, path: str, table_size: int = TABLE) -> DataFrame:
-    """(doc_id, tokens) for every row of ``docs``: the ids that the tokenizer in ``path`` gives its whole text.
-
-    ``path`` is a file of the tokenizers library that every worker can open. Null and empty texts have no tokens. Repeated rows
-    stay, and other columns are left out. ``table_size`` bounds the table of frequent words.
-    """
-    docs = documents(docs).select("doc_id", "text")
+def _encoder(docs: DataFrame, path: str, table_size: int) -> Batches:
+    """From batches (doc_id, text) to batches (doc_id, tokens)."""
     shared = docs.sparkSession.sparkContext.broadcast(word_table(docs, path, table_size))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for found, before in words(path).split(batch.column(1)):
-                ids = shared.value.ids(found.dictionary.to_pylist(), words(path))
-                size = np.array([len(x) for x in ids], np.int64)
-                flat = np.concatenate([*ids, np.empty(0, np.int32)]).astype(np.int32)
-                kinds = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), flat)
-                places = found.indices.to_numpy()
-                ends = np.append(0, np.cumsum(size[places]))[before]
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), kinds.take(found.indices).flatten())
+                ids = shared.value.look_up(found.dictionary.to_pylist(), words(path))
+                size = np.diff(ids.offsets.to_numpy())
+                ends = np.append(0, np.cumsum(size[found.indices.to_numpy()]))[before]
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.take(found.indices).flatten())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(tokens)), tokens], ["doc_id", "tokens"])
                 first += len(tokens)
 
-    return docs.mapInArrow(work, "doc_id long, tokens array<int>")
+    return work
+
+
+def encode(docs: DataFrame, path: str, table_size: int = TABLE) -> DataFrame:
+    """(doc_id, tokens) for every row of ``docs``: the ids that the tokenizer in ``path`` gives its whole text.
+
+    ``path`` is a file of the tokenizers library that every worker can open. Null and empty texts have no tokens. Repeated rows
+    stay, and other columns are left out. ``table_size`` bounds the table of frequent words.
+    """
+    docs = documents(docs).select("doc_id", "text")
+    return docs.mapInArrow(_encoder(docs, path, table_size), "doc_id long, tokens array<int>")
 
 
 @cache
@@ -214,12 +218,12 @@ def pieces(path: str) -> pa.Array:
     return pa.array(out, pa.large_binary())
 
 
-def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """(doc_id, tokens, text) from (doc_id, tokens). Bytes that aren't UTF-8 become U+FFFD, as with the library; null tokens are none."""
+def _decoder(path: str) -> Batches:
+    """From batches (doc_id, tokens) to batches (doc_id, tokens, text)."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = batch.column(1).cast(pa.large_list(pa.int32())).fill_null([])
+            tokens = batch.column(1).fill_null([])
             found = pieces(path).take(tokens.flatten())
             ends = np.frombuffer(found.buffers()[1], np.int64)[tokens.offsets.to_numpy() - tokens.offsets[0].as_py()]
             texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(tokens), [None, pa.py_buffer(ends.copy()), found.buffers()[2]])
@@ -229,13 +233,25 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
                 texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "tokens", "text"])
 
-    return encoded.select("doc_id", "tokens").mapInArrow(work, "doc_id long, tokens array<int>, text string")
+    return work
+
+
+def decode(encoded: DataFrame, path: str) -> DataFrame:
+    """(doc_id, tokens, text) from (doc_id, tokens). Bytes that aren't UTF-8 become U+FFFD, as with the library; null tokens are none."""
+    return encoded.select("doc_id", "tokens").mapInArrow(_decoder(path), DECODED)
+
+
+def round_trip(docs: DataFrame, path: str, table_size: int = TABLE) -> DataFrame:
+    """``decode(encode(docs))``, with both done by the same workers."""
+    docs = documents(docs).select("doc_id", "text")
+    encoder, decoder = _encoder(docs, path, table_size), _decoder(path)
+    return docs.mapInArrow(lambda batches: decoder(encoder(batches)), DECODED)
 
 
 def documents_encoded(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as token ids and decoded again: their number and digests of both."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], NAME)
-    found = decode(encode(read_table(spark, folder, "documents"), path), path)
+    found = round_trip(read_table(spark, folder, "documents"), path)
     return found.select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(F.array_join("tokens", ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
