@@ -59,7 +59,7 @@ def growth_accounting_backfill(
 ) -> DataFrame:
     """Build and store every day's growth snapshot in one job, partitioned by date."""
     root = store_for(spark, "users_growth_accounting", store)
-    replace_table(growth_snapshots(spark, source_dir, start, end), root, ["date"], growth_schema())
+    replace_table(growth_snapshots(spark, source_dir, start, end), root, ["date"], growth_schema(), days(start, end))
     return read_store(spark, root, growth_schema())
 
 
@@ -88,8 +88,7 @@ def growth_accounting_step(
         prev = read_partition(spark, root, schema, "date", prev_day)
     else:
         prev = ops.growth_snapshot(active, prev_day, literal=literal)
-    write_partition(ops.growth_step(prev, active, day, literal=literal), root, "date", day)
-    log.mark(day)
+    write_partition(ops.growth_step(prev, active, day, literal=literal), root, "date", day, [day])
     return read_partition(spark, root, schema, "date", day)
 
 

@@ -21,6 +21,7 @@ from tablewright.operators.quality import assert_primary_key
 from tablewright.plans.common import FIRST_SEASON, LAST_SEASON, empty, store_for
 from tablewright.sources import (
     ProgressLog,
+    append,
     read_partition,
     read_store,
     read_table,
@@ -70,10 +71,8 @@ def players_backfill(
     root = store_for(spark, "players", store)
     schema = _schema(PLAYERS_TIERED_DDL)
     snapshots = player_snapshots(spark, source_dir, start, end)
-    replace_table(snapshots, root, ["current_season"], schema)
-    stored = read_store(spark, root, schema)
-    assert_primary_key(stored, SNAPSHOT_KEY, "players")
-    return stored
+    replace_table(snapshots, root, ["current_season"], schema, check=lambda rows: assert_primary_key(rows, SNAPSHOT_KEY, "players"))
+    return read_store(spark, root, schema)
 
 
 def _step(spark, source_dir, season, store, tiered, name) -> DataFrame:
@@ -89,8 +88,7 @@ def _step(spark, source_dir, season, store, tiered, name) -> DataFrame:
     else:
         prev = cum.cumulative_snapshot(rows, prev_season, tiered=tiered)
     step = cum.cumulate_step(prev, rows, season, tiered=tiered)
-    write_partition(step, root, "current_season", season)
-    log.mark(season)
+    write_partition(step, root, "current_season", season, periods=[season])
     return read_partition(spark, root, schema, "current_season", season)
 
 
@@ -159,6 +157,10 @@ def players_scd_streaks(spark: SparkSession, source_dir: str, as_of: int = 2021)
     return scd.scd2_streaks(player_snapshots(spark, source_dir, FIRST_SEASON, as_of))
 
 
+def _intervals_checked(rows: DataFrame) -> None:
+    assert_primary_key(rows, SCD_KEY, "players_scd")
+
+
 def players_scd_backfill(
     spark: SparkSession, source_dir: str, as_of: int = 2021, store: str | None = None
 ) -> DataFrame:
@@ -166,10 +168,8 @@ def players_scd_backfill(
     root = store_for(spark, "players_scd", store)
     schema = _schema(PLAYERS_SCD_DDL)
     table = scd.scd2_backfill(player_snapshots(spark, source_dir, FIRST_SEASON, as_of), as_of)
-    write_partition(table, root, "current_season", as_of)
-    stored = read_partition(spark, root, schema, "current_season", as_of)
-    assert_primary_key(stored, SCD_KEY, "players_scd")
-    return stored
+    write_partition(table, root, "current_season", as_of, periods=[as_of], check=_intervals_checked)
+    return read_partition(spark, root, schema, "current_season", as_of)
 
 
 def players_scd_backfill_literal(
@@ -199,11 +199,8 @@ def players_scd_incremental(
         snaps = player_snapshots(spark, source_dir, FIRST_SEASON, as_of - 1)
         prev = scd.scd2_backfill(snaps, as_of - 1)
     table = scd.scd2_incremental(prev, _snapshot_at(spark, source_dir, as_of), as_of)
-    write_partition(table, root, "current_season", as_of)
-    log.mark(as_of)
-    stored = read_partition(spark, root, schema, "current_season", as_of)
-    assert_primary_key(stored, SCD_KEY, "players_scd")
-    return stored
+    write_partition(table, root, "current_season", as_of, periods=[as_of], check=_intervals_checked)
+    return read_partition(spark, root, schema, "current_season", as_of)
 
 
 def players_scd_incremental_literal(
@@ -235,7 +232,7 @@ def players_scd_season_loop(
 ) -> DataFrame:
     """Maintain the type-2 table season after season, resuming after a stop.
 
-    The season snapshots are stored once in ``<store>/players``; each season
+    Season snapshots that ``<store>/players`` lacks are stored there first; each season
     then reads one snapshot partition and the previous as-of partition.
     """
     root = store_for(spark, "players_scd_loop", store)
@@ -243,10 +240,10 @@ def players_scd_season_loop(
     players_root = f"{root}/players"
     snap_schema = _schema(PLAYERS_TIERED_DDL)
     scd_schema = _schema(PLAYERS_SCD_DDL)
-    setup = ProgressLog(spark, players_root)
-    if "all" not in setup.done():
-        replace_table(player_snapshots(spark, source_dir, start, end), players_root, ["current_season"], snap_schema)
-        setup.mark("all")
+    missing = ProgressLog(spark, players_root).pending(range(start, end + 1))
+    if missing:
+        new = player_snapshots(spark, source_dir, start, end).where(F.col("current_season").isin(missing))
+        append(new.to(snap_schema), players_root, ["current_season"], periods=missing)
     snapshots = read_store(spark, players_root, snap_schema)
     log = ProgressLog(spark, scd_root)
     for season in log.pending(range(start, end + 1)):
@@ -256,8 +253,7 @@ def players_scd_season_loop(
             prev = read_partition(spark, scd_root, scd_schema, "current_season", season - 1)
             snap = snapshots.where(F.col("current_season") == season)
             table = scd.scd2_incremental(prev, snap, season)
-        write_partition(table, scd_root, "current_season", season)
-        log.mark(season)
+        write_partition(table, scd_root, "current_season", season, periods=[season], check=_intervals_checked)
     return read_partition(spark, scd_root, scd_schema, "current_season", end)
 
 

@@ -18,9 +18,9 @@ from tablewright.operators import metrics as ops
 from tablewright.plans.common import MONTH_START, empty, store_for
 from tablewright.sources import (
     ProgressLog,
+    merge_rows,
     read_store,
     read_table,
-    upsert,
     write_partition,
 )
 
@@ -40,7 +40,7 @@ def _month_rows(spark: SparkSession, root: str, month: dt.date, metric: str) ->
     )
 
 
-def _through(month: dt.date, day: int | None) -> int:
+def day_of_month(month: dt.date, day: int | None) -> int:
     """``day`` of the month, by default its last; a day that the month lacks is refused."""
     last = calendar.monthrange(month.year, month.month)[1]
     if day is not None and not 1 <= day <= last:
@@ -53,7 +53,7 @@ def site_hits_arrays(
 ) -> DataFrame:
     """Each user's daily hit counts for days 1..``through_day``, computed lazily."""
     events = read_table(spark, source_dir, "web_events")
-    return ops.array_metric_backfill(events, month, _through(month, through_day), METRIC_NAME)
+    return ops.array_metric_backfill(events, month, day_of_month(month, through_day), METRIC_NAME)
 
 
 def site_hits_array_backfill(
@@ -66,8 +66,8 @@ def site_hits_array_backfill(
     """Build the month's arrays in one pass and replace the month's rows of the table."""
     root = store_for(spark, "array_metrics", store)
     arrays = site_hits_arrays(spark, source_dir, month, through_day)
-    write_partition(arrays, root, {"month_start": month, "metric_name": METRIC_NAME})
-    ProgressLog(spark, root).mark(*_periods(month, range(1, _through(month, through_day) + 1)))
+    done = _periods(month, range(1, day_of_month(month, through_day) + 1))
+    write_partition(arrays, root, {"month_start": month, "metric_name": METRIC_NAME}, periods=done)
     return _month_rows(spark, root, month, METRIC_NAME)
 
 
@@ -91,15 +91,16 @@ def site_hits_array_step(
     root = store_for(spark, "array_metrics", store)
     log = ProgressLog(spark, root)
     events = read_table(spark, source_dir, "web_events")
-    day, done = _through(month, day), log.done()
-    known = [d for d in range(1, _through(month, None) + 1) if _periods(month, [d])[0] in done]
+    day, done = day_of_month(month, day), log.done()
+    known = [d for d in range(1, day_of_month(month, None) + 1) if _periods(month, [d])[0] in done]
     stored = _month_rows(spark, root, month, METRIC_NAME) if known else empty(spark, metrics_schema())
     if set(range(1, day)) <= set(known):
         updates = ops.array_metric_step(stored, events, month, day, METRIC_NAME)
     else:
         updates = ops.array_metric_backfill(events, month, max(day, *known, 1), METRIC_NAME)
-    upsert(spark, updates, root, METRICS_KEY, METRICS_PARTITIONS, metrics_schema(), stored)
-    log.mark(*_periods(month, range(1, day + 1)))
+    merged = merge_rows(updates, stored, METRICS_KEY, metrics_schema())
+    partition = {"month_start": month, "metric_name": METRIC_NAME}
+    write_partition(merged, root, partition, periods=_periods(month, range(1, max(day, *known, 1) + 1)))
     return _month_rows(spark, root, month, METRIC_NAME)
 
 
@@ -112,7 +113,7 @@ def site_hits_daily_loop(
 ) -> DataFrame:
     """Upsert each day in order into one stored table, resuming after a stop."""
     root = store_for(spark, "array_metrics_loop", store)
-    days = range(1, _through(month, through_day) + 1)
+    days = range(1, day_of_month(month, through_day) + 1)
     pending = set(ProgressLog(spark, root).pending(_periods(month, days)))
     for day in days:
         if _periods(month, [day])[0] in pending:

@@ -49,7 +49,7 @@ def users_cumulated_backfill(
     """Every day's active-date lists for the period in one job, stored by date."""
     root = store_for(spark, "users_cumulated", store)
     snapshots = ops.datelist_backfill(web_activity(spark, source_dir, start, end), end)
-    replace_table(snapshots, root, ["date"], users_cumulated_schema())
+    replace_table(snapshots, root, ["date"], users_cumulated_schema(), days(start, end))
     return read_store(spark, root, users_cumulated_schema())
 
 
@@ -77,8 +77,7 @@ def users_cumulated_step(
         prev = read_partition(spark, root, schema, "date", prev_day)
     else:
         prev = ops.datelist_snapshot(active, prev_day)
-    write_partition(ops.datelist_step(prev, active, day), root, "date", day)
-    log.mark(day)
+    write_partition(ops.datelist_step(prev, active, day), root, "date", day, [day])
     return read_partition(spark, root, schema, "date", day)
 
 

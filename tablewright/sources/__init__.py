@@ -3,6 +3,7 @@
 from tablewright.sources.sinks import (
     ProgressLog,
     append,
+    merge_rows,
     overwrite_partitions,
     read_partition,
     read_store,
@@ -15,6 +16,7 @@ from tablewright.sources.tables import read_table, scan_snapshot
 __all__ = [
     "ProgressLog",
     "append",
+    "merge_rows",
     "overwrite_partitions",
     "read_partition",
     "read_store",

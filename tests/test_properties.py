@@ -133,7 +133,7 @@ def test_upsert_inserts_and_replaces(spark, store):
     base = spark.createDataFrame([(1, 0, "a"), (2, 0, "b")], schema)
     write_partition(base, store, "p", 0)
     current = spark.read.schema(st).parquet(store).select("k", "p", "v")
-    upsert(spark, spark.createDataFrame([(2, 0, "B"), (3, 0, "c")], schema), store, ["k", "p"], ["p"], st, current)
+    upsert(spark.createDataFrame([(2, 0, "B"), (3, 0, "c")], schema), store, ["k", "p"], ["p"], st, current)
     got = sorted(tuple(r) for r in spark.read.schema(st).parquet(store).select("k", "p", "v").collect())
     assert got == [(1, 0, "a"), (2, 0, "B"), (3, 0, "c")]
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.quality import assert_primary_key
 from tablewright.sources import (
     ProgressLog,
     append,
@@ -44,7 +49,8 @@ def test_scan_snapshot_prunes_to_one_period(spark, store):
     replace_table(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA), store, ["p"])
     snap = scan_snapshot(read_store(spark, store, StructType.fromDDL(SCHEMA)), "p", 2)
     assert [tuple(r) for r in snap.collect()] == [(2, "b", 2)]
-    assert "PartitionFilters: [isnotnull(p" in snap._jdf.queryExecution().executedPlan().toString()
+    plan = snap._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\bp#\d+", plan) and " Filter " not in plan
 
 
 def test_progress_log_lists_pending_in_order(spark, store):
@@ -53,3 +59,48 @@ def test_progress_log_lists_pending_in_order(spark, store):
     log.mark(1)
     log.mark(2)
     assert log.pending([1, 2, 3]) == [3]
+
+
+def _broken(spark, schema=SCHEMA):
+    """Rows that fail while they are written."""
+    return spark.createDataFrame([(9, "x", 1)], schema).withColumn("v", F.raise_error(F.lit("made up for this test")).cast("string"))
+
+
+@pytest.mark.parametrize(
+    "write",
+    [
+        lambda df, store: write_partition(df, store, "p", 1, [1]),
+        lambda df, store: overwrite_partitions(df, store, ["p"]),
+        lambda df, store: append(df, store, ["p"]),
+        lambda df, store: replace_table(df, store, ["p"]),
+    ],
+)
+def test_a_failed_write_leaves_rows_and_periods(spark, store, write):
+    data = [(1, "a", 1), (2, "b", 2)]
+    replace_table(spark.createDataFrame(data, SCHEMA), store, ["p"], periods=[5])
+    with pytest.raises(Exception, match="made up for this test"):
+        write(_broken(spark), store)
+    assert _rows(spark, store) == data
+    assert ProgressLog(spark, store).done() == {"5"}
+
+
+def test_rows_that_fail_their_check_replace_nothing(spark, store):
+    replace_table(spark.createDataFrame([(1, "a", 1)], SCHEMA), store, ["p"])
+    repeated = spark.createDataFrame([(3, "c", 1), (3, "d", 1)], SCHEMA)
+    with pytest.raises(ValueError):
+        write_partition(repeated, store, "p", 1, check=lambda rows: assert_primary_key(rows, ["k"], "table"))
+    assert _rows(spark, store) == [(1, "a", 1)]
+
+
+def test_replacing_a_partition_replaces_its_periods(spark, store):
+    rows = spark.createDataFrame([(1, "a", 1)], SCHEMA)
+    write_partition(rows, store, "p", 1, [1, 2, 3])
+    write_partition(rows, store, "p", 2, [9])
+    write_partition(rows, store, "p", 1, [1])
+    assert ProgressLog(spark, store).done() == {"1", "9"}
+
+
+def test_rows_without_a_partition_value_are_kept_apart(spark, store):
+    replace_table(spark.createDataFrame([(1, "a", None), (2, "b", 2), (3, "c", 3)], SCHEMA), store, ["p"])
+    overwrite_partitions(spark.createDataFrame([(4, "d", None)], SCHEMA), store, ["p"])
+    assert _rows(spark, store) == [(2, "b", 2), (3, "c", 3), (4, "d", None)]
