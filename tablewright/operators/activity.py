@@ -202,8 +202,8 @@ def active_user_counts(
     running = Window.partitionBy("kind").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    counts = per_day.where(F.col("day") >= F.lit(start)).withColumn(
-        "n", F.sum("delta").over(running).cast("long")
+    counts = per_day.withColumn("n", F.sum("delta").over(running).cast("long")).where(
+        F.col("day") >= F.lit(start)
     )
     return counts.groupBy(F.col("day").alias("date")).agg(
         *[F.max(F.when(F.col("kind") == k, F.col("n"))).alias(k) for k, _ in COUNT_WINDOWS]

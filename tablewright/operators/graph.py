@@ -7,8 +7,11 @@ are JSON objects that keep NULL fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions import json_object, json_text, ratio_unit_guard
 
@@ -186,3 +189,38 @@ def neighbor_report(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         json_text("e.properties", "subject_points").alias("subject_points"),
         json_text("e.properties", "num_games").alias("num_games"),
     )
+
+
+PLAYER_PROPERTIES = "player_name string, number_of_games long, total_points long, teams array<long>"
+PAIR_PROPERTIES = "num_games long, subject_points long, object_points long"
+
+
+def _joined(a: Column, b: Column, kind: str) -> Column:
+    """One value for two sets of rows: numbers add up, texts give the greatest, arrays their sorted union."""
+    if kind == "array":
+        return F.array_sort(F.array_union(a, b))
+    return F.greatest(a, b) if kind == "string" else F.coalesce(a + b, a, b)
+
+
+def grow(held: DataFrame, delta: DataFrame, key: Sequence[str], properties: str, season: int) -> DataFrame:
+    """``held`` vertices or edges with those of another season's rows added to them.
+
+    Both have the key and properties, JSON of the fields named in ``properties``, which are aggregates: those of old and
+    new rows together follow from both, so old rows needn't be read again. added_season and changed_season
+    tell when a row came and when its properties last changed.
+    """
+    old, new = F.col("h.properties"), F.col("d.properties")
+    fields = {
+        f.name: _joined(F.from_json(old, properties)[f.name], F.from_json(new, properties)[f.name], f.dataType.typeName())
+        for f in StructType.fromDDL(properties).fields
+    }
+    both = old.isNotNull() & new.isNotNull()
+    merged = held.alias("h").join(delta.alias("d"), list(key), "full_outer").select(
+        *key,
+        F.when(both, json_object(**fields)).otherwise(F.coalesce(old, new)).alias("properties"),
+        F.when(old.isNull(), season).otherwise(F.col("h.added_season")).alias("added_season"),
+        F.col("h.changed_season").alias("_changed"),
+        old.alias("_old"),
+    )
+    changed = F.when(F.col("_old") != F.col("properties"), season).otherwise(F.col("_changed"))
+    return merged.withColumn("changed_season", changed).drop("_changed", "_old")

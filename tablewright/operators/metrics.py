@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +121,26 @@ def array_metric_daily(summed: DataFrame) -> DataFrame:
         F.date_add("month_start", F.col("pos")).alias("date"),
         "value",
     )
+
+
+def monthly_metrics(events: DataFrame, pages: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each user's months and metrics with an array of daily counts, one element per day of the month.
+
+    ``site_hits`` counts all hits; each (metric, url) of ``pages`` those of one page. Hits are counted
+    per user and day before the shuffle, and a month's array is built from at most 31 such rows, whatever
+    its length. Metrics without any hit in a month have no row.
+    """
+    counts = [F.count(F.lit(1)).alias("site_hits"), *[F.count_if(F.col("url") == url).alias(name) for name, url in pages]]
+    names = ["site_hits", *[name for name, _ in pages]]
+    daily = events.where("user_id is not null").groupBy("user_id", F.to_date("event_time").alias("_day")).agg(*counts)
+    month = F.trunc("_day", "month").alias("month_start")
+    months = daily.groupBy("user_id", month).agg(
+        *[F.map_from_entries(F.collect_list(F.struct(F.dayofmonth("_day"), F.col(name)))).alias(name) for name in names]
+    )
+
+    def array(name: str) -> Column:
+        days = F.sequence(F.lit(1), F.dayofmonth(F.last_day("month_start")))
+        return F.transform(days, lambda day: F.coalesce(F.try_element_at(name, day), F.lit(0)).cast("double"))
+
+    rows = F.array(*[F.struct(F.lit(name).alias("metric_name"), array(name).alias("metric_array")) for name in names])
+    return months.select("user_id", "month_start", F.inline(rows)).where(F.exists("metric_array", lambda n: n > 0))

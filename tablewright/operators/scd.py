@@ -205,3 +205,17 @@ def scd2_expand(
         F.explode(F.sequence("start_season", "end_season")).alias(period),
         *tracked,
     )
+
+
+def valid_at(
+    rows: DataFrame, intervals: DataFrame, key: str, at: str, value: str, name: str = "player_name"
+) -> DataFrame:
+    """``rows`` with ``value`` of the interval that holds column ``at``; NULL where none does.
+
+    ``key`` in ``rows`` is matched with ``name`` in ``intervals``, which don't overlap, so no row is repeated.
+    """
+    spans = intervals.select(
+        F.col(name).alias("_name"), F.col("start_season").alias("_from"), F.col("end_season").alias("_to"), value
+    )
+    held = (F.col(key) == F.col("_name")) & F.col(at).between(F.col("_from"), F.col("_to"))
+    return rows.join(spans, held, "left").drop("_name", "_from", "_to")

@@ -1,7 +1,8 @@
 """Monthly site-hits arrays: backfill, daily upsert, totals.
 
 Stored table ``array_metrics``: one row per user, month and metric with the
-array of daily values; partitioned by ``month_start`` and ``metric_name``.
+array of daily values; partitioned by ``month_start`` and ``metric_name``. ``user_metrics`` has the same
+columns for all months and several metrics, partitioned by ``month_start``.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from tablewright.sources import (
     merge_rows,
     read_store,
     read_table,
+    replace_table,
     write_partition,
 )
 
 METRIC_NAME = "site_hits"
+VISITED_PAGES = (("signup_visits", "/signup"), ("contact_visits", "/contact"), ("login_visits", "/login"))
 METRICS_DDL = "user_id bigint, month_start date, metric_name string, metric_array array<double>"
 METRICS_KEY = ("user_id", "month_start", "metric_name")
 METRICS_PARTITIONS = ("month_start", "metric_name")
@@ -136,6 +139,23 @@ def site_hits_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.array_metric_daily(site_hits_array_sum(spark, source_dir))
 
 
+def user_metrics_all_months(
+    spark: SparkSession, source_dir: str, months: Iterable[dt.date] | None = None, store: str | None = None
+) -> DataFrame:
+    """Build the metrics table for every month of the log, or reload only ``months`` (their first days).
+
+    The table holds all hits and the visits to the pages that the dashboard counts.
+    """
+    root = store_for(spark, "user_metrics", store)
+    events = read_table(spark, source_dir, "web_events")
+    if months is None:
+        replace_table(ops.monthly_metrics(events, VISITED_PAGES), root, ["month_start"], metrics_schema())
+    for month in months or ():
+        inside = events.where(F.trunc("event_time", "month") == F.lit(month))
+        write_partition(ops.monthly_metrics(inside, VISITED_PAGES).to(metrics_schema()), root, "month_start", month)
+    return read_store(spark, root, metrics_schema())
+
+
 SITE_HITS_COUNTS_SQL = """
 WITH hits AS (
   SELECT user_id, CAST(CAST(event_time AS DATE) - DATE '2025-01-01' + 1 AS INTEGER) AS pos
@@ -182,3 +202,21 @@ LEFT JOIN web_events w
   ON CAST(w.event_time AS DATE) = CAST(c.t AS DATE) AND w.user_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+USER_METRICS_ALL_MONTHS_SQL = """
+WITH visits AS (
+  SELECT user_id, CAST(event_time AS DATE) AS d, m.metric_name
+  FROM web_events, (VALUES ('site_hits', NULL), ('signup_visits', '/signup'),
+                           ('contact_visits', '/contact'), ('login_visits', '/login')) AS m(metric_name, page)
+  WHERE user_id IS NOT NULL AND (m.page IS NULL OR url = m.page)
+),
+months AS (SELECT DISTINCT user_id, metric_name, date_trunc('month', d) AS m FROM visits),
+counted AS (
+  SELECT g.user_id, g.metric_name, g.m, c.t AS day, COUNT(v.d) AS n
+  FROM months g CROSS JOIN LATERAL (SELECT unnest(range(g.m, g.m + INTERVAL 1 MONTH, INTERVAL 1 DAY)) AS t) c
+  LEFT JOIN visits v ON v.user_id = g.user_id AND v.metric_name = g.metric_name AND v.d = c.t
+  GROUP BY ALL
+)
+SELECT user_id, CAST(m AS DATE) AS month_start, metric_name, list(CAST(n AS DOUBLE) ORDER BY day) AS metric_array
+FROM counted GROUP BY user_id, m, metric_name
+"""

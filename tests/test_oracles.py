@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from tablewright.plans import facts, graph, growth, players, site_metrics, web_activity, web_traffic
+from tablewright.plans import facts, graph, growth, players, refresh, site_metrics, visits, web_activity, web_traffic
 
 CASES = [
     (web_activity.users_cumulated_step, web_activity.USERS_CUMULATED_STEP_SQL),
@@ -60,6 +60,13 @@ CASES = [
     (web_traffic.referrer_channel_classify_alt, web_traffic.REFERRER_CHANNEL_ALT_SQL),
     (web_traffic.page_journey_user_gaps, web_traffic.PAGE_JOURNEY_USER_GAPS_SQL),
     (web_traffic.page_journey_stats, web_traffic.PAGE_JOURNEY_STATS_SQL),
+    (visits.user_sessions_build, visits.USER_SESSIONS_SQL),
+    (visits.signup_conversion_by_first_channel, visits.SIGNUP_CONVERSION_SQL),
+    (facts.fact_load_with_quarantine, facts.QUARANTINE_SQL),
+    (facts.points_by_scoring_class_at_game, facts.POINTS_BY_SCORING_CLASS_SQL),
+    (facts.team_season_standings, facts.TEAM_SEASON_STANDINGS_SQL),
+    (site_metrics.user_metrics_all_months, site_metrics.USER_METRICS_ALL_MONTHS_SQL),
+    (refresh.activity_tables_daily_refresh, refresh.ACTIVITY_REPORT_SQL),
 ]
 
 # Resumable loops run 27 to 31 dependent jobs each; checked on one data set.
