@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import activity, growth, metrics, quality
 from tablewright.plans import common, graph, growth as growth_plans, players, site_metrics, web_activity
-from tablewright.sources import read_table, upsert, write_partition
+from tablewright.sources import read_store, read_table, upsert, write_partition
 
 START = common.MONTH_START
 
@@ -183,7 +183,7 @@ def test_season_load_touches_only_its_partition(spark, sf0001, store):
     loaded = facts.fact_game_details_season_load(spark, sf0001, season=2022, store=store)
     assert loaded.count() > 0
     schema = facts._fact(spark, sf0001).schema
-    after = _rows(spark.read.schema(schema).parquet(store).select(*schema.fieldNames()))
+    after = _rows(read_store(spark, store, schema))
     assert after == full
 
 

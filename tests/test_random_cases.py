@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tablewright.operators import activity, growth, metrics, web
+from tablewright.operators.journeys import journey_user_gaps
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 BASE = dt.datetime(2025, 1, 1)
@@ -25,7 +26,7 @@ visit = st.tuples(
 def test_journeys_match_all_pairs(spark, rows):
     data = [(u, url, BASE + dt.timedelta(days=d, seconds=s)) for u, d, url, s in rows]
     df = spark.createDataFrame(data, "user_id bigint, url string, event_time timestamp_ntz")
-    got = {(r.user_id, r.to_url, r.from_url): r.duration_us for r in web.journey_user_gaps(df).collect()}
+    got = {(r.user_id, r.to_url, r.from_url): r.duration_us for r in journey_user_gaps(df).collect()}
     want: dict = {}
     for ua, urla, ta in data:
         for ub, urlb, tb in data:

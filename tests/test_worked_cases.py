@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import SOCIAL_RULES, channel_rules, minutes_played, scoring_class
 from tablewright.operators import activity, cumulative, graph, growth, metrics, scd, web
+from tablewright.operators.journeys import journey_user_gaps
 
 D = dt.date
 
@@ -210,7 +211,7 @@ def test_journey_worked_case(spark):
          (1, "/a", t(2025, 1, 1, 10, 5)), (1, "/c", t(2025, 1, 1, 10, 5)), (1, "/z", t(2025, 1, 2, 9, 0))],
         "user_id bigint, url string, event_time timestamp_ntz",
     )
-    got = {(r.to_url, r.from_url): r.duration_us for r in web.journey_user_gaps(visits).collect()}
+    got = {(r.to_url, r.from_url): r.duration_us for r in journey_user_gaps(visits).collect()}
     second = 1_000_000
     assert got == {("/b", "/a"): 60 * second, ("/a", "/b"): 240 * second, ("/a", "/a"): 300 * second,
                    ("/c", "/a"): 300 * second, ("/c", "/b"): 240 * second}
