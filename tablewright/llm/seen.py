@@ -87,7 +87,7 @@ class Seen:
 
 
 def join_few(docs: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """Left join of wide ``docs`` with ``few``, which has rows for some of them; only those are shuffled."""
+    """Left join of wide ``docs`` with ``few``, which has rows for some of them; only those are shuffled, at every size."""
     found = Seen(few.select(key), again=False).has(key)
     missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema if f.name != key]
-    return docs.where(found).join(few, key, "left").select(*docs.columns, *[c for c in few.columns if c != key]).union(docs.where(~found).select("*", *missing))
+    return docs.where(found).join(few.hint("merge"), key, "left").select(*docs.columns, *[c for c in few.columns if c != key]).union(docs.where(~found).select("*", *missing))
