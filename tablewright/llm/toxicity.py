@@ -35,6 +35,8 @@ SURE = 2.0
 DRIFT = -0.1
 #: Evidence, as the negative logarithm of a clean text's chances, at which the score is one half.
 RARITY = 4.5
+#: Documents that a worker scores and hands back at a time.
+PART = 500
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.7
 
@@ -205,7 +207,7 @@ def toxicity(docs: DataFrame, model: Model) -> DataFrame:
     columns = [*COLUMNS]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(low, PART) for whole in batches for low in range(0, len(whole), PART)):
             found = list(shared.value.texts(batch.column(columns.index("text"))))
             worst = [max(p, key=lambda x: x[2], default=None) for _, p in found]
             added = [pa.array([shared.value.score(*x) for x in found], pa.float64()), *(pa.array([w and w[i] for w in worst], t) for i, t in enumerate((pa.int32(), pa.int32(), pa.float64())))]
