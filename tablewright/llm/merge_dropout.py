@@ -3,8 +3,8 @@
 Training on varied segmentations of the same words makes models robust. Candidate merges of a word wait on an
 agenda, best first. When one is due, a keyed hash may skip it, so the word ends in other, smaller pieces, which still
 decode to the same text. The hash takes a seed, the document and the pass over it, the word's place and the merge, so reruns agree and
-every occurrence of a word varies by itself. A worker remembers how frequent words are cut without skips, and by which merges; only where
-one of these is skipped is a word cut anew.
+every occurrence of a word varies by itself. A worker remembers how words are cut without skips, and by which merges; only where
+one of these is skipped is a word cut anew, with all others of some hundred texts.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.agendas import Agendas
 from tablewright.llm.pieces import UNIT, Vocabulary, default_path, remembered, vocabulary
 from tablewright.llm.rolling import mix
 from tablewright.llm.stored import documents, row_key
@@ -25,6 +27,8 @@ from tablewright.sources import read_table
 
 #: Words that a worker remembers.
 REMEMBERED = 400_000
+#: Texts that are encoded together.
+PART = 200
 #: Letters from which a word is cut with a heap and not remembered.
 SHORT = 50
 WHOLE = (1 << 64) - 1
@@ -106,21 +110,39 @@ def merge_long(unit: str, vocabulary: Vocabulary, skipped: Skips) -> list[str]:
     return [part for part in parts if part]
 
 
-class _Words(dict):
-    """Ids of words cut without skips, and the merges that led there, found when first asked for."""
+class _Words:
+    """Ids of words cut without skips, and the merges that led there, both packed."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        self.vocabulary, self.agendas, self.known = vocabulary, Agendas(vocabulary), {}
 
-    def __missing__(self, unit: str) -> tuple[list[int], bytes]:
+    def cut(self, units: list[str], keys: np.ndarray, limit: np.uint64) -> list[tuple[bytes, bytes]]:
+        """Ids and merges of each word, short ones together; a merge is skipped by the word's key."""
+        short = [i for i, unit in enumerate(units) if len(unit) < SHORT]
+        found = dict(zip(short, self.agendas.cut([units[i] for i in short], keys[short], limit), strict=True))
+        return [found.get(i) or self._alone(unit, skips(int(limit) / WHOLE, int(keys[i]))) for i, unit in enumerate(units)]
+
+    def _alone(self, unit: str, skipped: Skips) -> tuple[bytes, bytes]:
         merges: list[int] = []
-        ids = segment(unit, self.vocabulary, lambda rank, letter: merges.append((rank << 32) + letter) or False)
-        found = ids, np.array(merges, np.uint64).tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(unit) < SHORT:
-            self[unit] = found
-        return found
+
+        def noted(rank: int, letter: int) -> bool:
+            left_out = skipped(rank, letter)
+            if not left_out:
+                merges.append((rank << 32) + letter)
+            return left_out
+
+        ids = segment(unit, self.vocabulary, noted)
+        return np.array(ids, np.int32).tobytes(), np.array(merges, np.uint64).tobytes()
+
+    def look_up(self, units: list[str]) -> list[tuple[bytes, bytes]]:
+        """``cut`` without skips; short words are remembered."""
+        new = [unit for unit in dict.fromkeys(units) if unit not in self.known]
+        found = dict(zip(new, self.cut(new, np.zeros(len(new), np.uint64), np.uint64(0)), strict=True))
+        out = [self.known.get(unit) or found[unit] for unit in units]
+        if len(self.known) + len(found) > REMEMBERED:
+            self.known.clear()
+        self.known.update((unit, x) for unit, x in found.items() if len(unit) < SHORT)
+        return out
 
 
 def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
@@ -135,25 +157,34 @@ def encode(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 0) ->
         known, memory = vocabulary(model), remembered("pieces", model)
         words = memory.setdefault("words", _Words(known))
 
-        def tokens(row: int, text: str) -> list[int]:
-            units = UNIT.findall(" " + text)
-            found, merges = map(list, zip(*map(words.__getitem__, units), strict=True))
-            if dropout:
-                keys = mix(mix(np.array([row], np.int64).view(np.uint64) + start) + np.arange(len(units), dtype=np.uint64))
-                place = np.repeat(np.arange(len(units)), [len(m) // 8 for m in merges])
-                hit = mix(np.frombuffer(b"".join(merges), np.uint64) + keys[place]) < limit
-                for i in np.unique(place[hit]).tolist():
-                    found[i] = segment(units[i], known, skips(dropout, int(keys[i])))
-            return list(itertools.chain.from_iterable(found))
+        def encoded(rows: np.ndarray, texts: list[str]) -> pa.ListArray:
+            """All words of some texts are looked up, and those that skip a merge are cut anew, together."""
+            parts = [UNIT.findall(" " + text) if text else [] for text in texts]
+            units, count = list(itertools.chain.from_iterable(parts)), np.array([len(p) for p in parts])
+            looked_up, ends = words.look_up(units), np.cumsum(count)
+            found, merges = ([x[i] for x in looked_up] for i in (0, 1))
+            if dropout and units:
+                keys = np.repeat(mix(rows.view(np.uint64) + start), count)
+                keys = mix(keys + (np.arange(len(units)) - np.repeat(ends - count, count)).astype(np.uint64))
+                place = np.repeat(np.arange(len(units)), np.fromiter(map(len, merges), np.int64, len(merges)) // 8)
+                hit = np.unique(place[mix(np.frombuffer(b"".join(merges), np.uint64) + keys[place]) < limit])
+                for i, (ids, _) in zip(hit.tolist(), words.cut([units[i] for i in hit.tolist()], keys[hit], limit), strict=True):
+                    found[i] = ids
+            size = np.append(0, np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4))
+            return pa.ListArray.from_arrays(pa.array(size[np.append(0, ends)], pa.int32()), np.frombuffer(b"".join(found), np.int32))
 
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
+            for low in range(0, len(batch), PART):
+                part = batch.slice(low, PART)
                 texts = part.column(2).to_pylist()
-                found = [None if t is None else tokens(r, t) if t else [] for r, t in zip(part.column(0).to_pylist(), texts, strict=True)]
-                same = [None if t is None else known.decode(x) == t for x, t in zip(found, texts, strict=True)]
+                tokens = encoded(part.column(0).to_numpy(), [t or "" for t in texts])
+                pieces = pa.array(known.texts, pa.large_binary()).take(tokens.flatten())
+                bounds = np.frombuffer(pieces.buffers()[1], np.int64)[tokens.offsets.to_numpy()].tolist()
+                data = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
+                same = [None if t is None else data[a:b] == (b" " + t.encode() if t else b"") for t, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True)]
+                null = part.column(2).is_null()
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(1), pa.array(found, pa.list_(pa.int32())), pa.array([None if x is None else len(x) for x in found], pa.int64()), pa.array(same, pa.bool_())],
+                    [part.column(1), pc.if_else(null, None, tokens), pc.if_else(null, None, tokens.value_lengths().cast(pa.int64())), pa.array(same, pa.bool_())],
                     ["doc_id", "tokens", "n_tokens", "lossless"])
 
     if "pass" in docs.columns:

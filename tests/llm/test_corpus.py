@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import repeated_passages
+from tablewright.llm.agendas import Agendas
 from tablewright.llm.curriculum import training_order, training_times
 from tablewright.llm.fingerprints import edits_fingerprinted, likeness, weighted_samples
 from tablewright.llm.line_dedup import drop_repeated_lines
-from tablewright.llm.merge_dropout import decode, encode, merge_long, merge_short, skips
+from tablewright.llm.merge_dropout import WHOLE, decode, encode, merge_long, merge_short, segment, skips
 from tablewright.llm.ngram_join import similar_documents
 from tablewright.llm.pieces import default_path, vocabulary
 from tablewright.llm.repeated_passages import repeated_spans
@@ -155,6 +156,17 @@ def test_both_agendas_merge_alike(dropout):
         assert merge_short(word, known, skipped) == merge_long(word, known, skipped)
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.5])
+def test_words_cut_together_equal_words_cut_alone(dropout):
+    known = vocabulary(default_path())
+    words = ["", "a", " ", "aaaaaaaaaaaa", " the", " international,", *(" " + w for w in text(3, 300).split()), "\x00", " 漢x"]
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    found = Agendas(known).cut(words, keys, np.uint64(int(dropout * WHOLE)))
+    assert sum(x is None for x in found) < 4
+    for word, key, ids in zip(words, keys.tolist(), found, strict=True):
+        assert ids is None or np.frombuffer(ids[0], np.int32).tolist() == segment(word, known, skips(dropout, key))
+
+
 def test_trie_counts_equal_each_word_by_itself():
     chances = log_chances(vocabulary(default_path()))
     words = [" " + w for w in text(8, 200).split()] + [" there", " then", " the", "\n", "漢字", "  "]
