@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions import json_object, json_text, ratio_unit_guard
+from tablewright.sources import append, read_store, replace_table
 
 VERTEX_TYPES = ("player", "team", "game")
 EDGE_TYPES = ("plays_against", "shares_team", "plays_in", "plays_on")
@@ -191,6 +192,29 @@ def neighbor_report(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def distances(edges: DataFrame, source: str, store: str) -> DataFrame:
+    """(identifier, distance) of every vertex that ``edges`` connect with ``source``, whichever way they point.
+
+    One round for each distance: neighbours of the last vertices found, less those known. Each round appends
+    its vertices to a table below ``store``, so no plan grows with the rounds and a lost executor costs one round at most.
+    """
+    spark = edges.sparkSession
+    both = edges.select(F.col("subject_identifier").alias("identifier"), F.col("object_identifier").alias("next"))
+    replace_table(both.union(both.select("next", "identifier")), f"{store}/links")
+    links, distance = read_store(spark, f"{store}/links", both.schema), 0
+    schema = StructType.fromDDL("identifier string, distance int")
+    replace_table(spark.createDataFrame([(source, 0)], schema), f"{store}/reached", ["distance"])
+    while True:
+        reached = read_store(spark, f"{store}/reached", schema)
+        last = reached.where(F.col("distance") == distance).select("identifier")
+        if last.isEmpty():
+            return reached
+        found = links.join(last, "identifier").select(F.col("next").alias("identifier")).distinct()
+        distance += 1
+        found = found.join(reached.select("identifier"), "identifier", "left_anti")
+        append(found.withColumn("distance", F.lit(distance)), f"{store}/reached", ["distance"])
+
+
 PLAYER_PROPERTIES = "player_name string, number_of_games long, total_points long, teams array<long>"
 PAIR_PROPERTIES = "num_games long, subject_points long, object_points long"
 

@@ -222,6 +222,29 @@ def retention_from_activity(
     )
 
 
+def retention_by_first(events: DataFrame, end: dt.date, trait: Column, name: str, user: str = "user_id") -> DataFrame:
+    """Share of users active N days after their first activity, by what ``trait`` says of their first event.
+
+    ``events`` begin with the period. Of several first events at one time the least trait counts. Users are one row
+    each after the only large shuffle, and their days are counted as they unfold, before the next one.
+    """
+    known = events.where(F.col(user).isNotNull() & (F.to_date("event_time") <= F.lit(end)))
+    users = known.groupBy(user).agg(
+        F.collect_set(F.to_date("event_time")).alias("dates"), F.min(F.struct("event_time", trait.alias("trait"))).alias("first")
+    )
+    day = F.to_date("first.event_time")
+    offsets = users.select(
+        "dates", day.alias("day"), F.col("first.trait").alias(name),
+        F.explode(F.sequence(F.lit(0), F.datediff(F.lit(end), day))).alias("days_since_first_active"),
+    )
+    active = F.array_contains("dates", F.date_add("day", F.col("days_since_first_active")))
+    return offsets.groupBy(name, "days_since_first_active").agg(
+        F.count_if(active).alias("number_active"),
+        F.count(F.lit(1)).alias("n_users"),
+        (F.count_if(active) / F.count(F.lit(1))).alias("pct_active"),
+    )
+
+
 GROWTH_STATES = ("New", "Retained", "Resurrected", "Churned", "Stale")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import referrer_channel
@@ -78,3 +78,69 @@ def first_visit_conversion(
         (F.count("reached") / F.count(F.lit(1))).alias("pct_signup"),
         F.avg(took).alias("avg_us_to_signup"),
     )
+
+
+def page_flow(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """How often each page follows each other one within a session, and begins (from null) or ends one (to null).
+
+    Sessions are those of ``user_sessions``. Hits of one user, time and page are one view; at equal times views are in order
+    of the page. Steps within a slice of time need only that slice. Between slices the first and last view of
+    each are enough, so no task orders all views of a busy user. Hits without a user are left out.
+    """
+    width = gap // dt.timedelta(microseconds=1)
+    views = events.where("user_id is not null").select(
+        "user_id", F.floor(epoch_micros("event_time") / width).alias("slice"), "event_time", "url"
+    )
+    views = views.repartition("user_id", "slice").distinct()
+    by_slice = Window.partitionBy("user_id", "slice").orderBy("event_time", "url")
+    inside = views.select(
+        F.lag("url").over(by_slice).alias("from_url"), F.col("url").alias("to_url"), F.row_number().over(by_slice).alias("place")
+    )
+    inside = inside.where("place > 1").groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n_steps"))
+
+    view, by_user = F.struct("event_time", "url"), Window.partitionBy("user_id").orderBy("slice")
+    slices = views.groupBy("user_id", "slice").agg(F.min(view).alias("first"), F.max(view).alias("last"))
+    slices = slices.select(
+        "first", "last", F.lag("last").over(by_user).alias("before"), F.lead("slice").over(by_user).isNull().alias("ends")
+    )
+    nothing = F.lit(None).cast("string")
+
+    def step(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("from_url"), end.alias("to_url"))
+
+    before, first, last = F.col("before.url"), F.col("first.url"), F.col("last.url")
+    pause = epoch_micros("first.event_time") - epoch_micros("before.event_time")
+    begun = (
+        F.when(F.col("before").isNull(), F.array(step(nothing, first)))
+        .when(pause > width, F.array(step(before, nothing), step(nothing, first)))
+        .otherwise(F.array(step(before, first)))
+    )
+    ended = F.when(F.col("ends"), F.array(step(last, nothing))).otherwise(F.array().cast("array<struct<from_url:string,to_url:string>>"))
+    between = slices.select(F.inline(F.concat(begun, ended))).groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n_steps"))
+    steps = inside.union(between).groupBy("from_url", "to_url").agg(F.sum("n_steps").alias("n_steps"))
+    share = F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_url"))
+    return steps.select("from_url", "to_url", "n_steps", share.alias("pct_steps"))
+
+
+def attributed_hits(events: DataFrame) -> DataFrame:
+    """``events`` with ``assigned_user_id``: the hit's own user or, for a logged-out hit, the one who uses its device.
+
+    That is the user of the device's latest signed-in hit until then, or else of its first one; of several at
+    one time the least id. Logged-out hits without a device, or on one that nobody signed in on, stay null. Each
+    hour of a device is looked through by itself and gets the latest user of the hours before.
+    """
+    at_device = events.where("device_id is not null").withColumn("_hour", F.date_trunc("hour", "event_time"))
+    signed_in = F.col("user_id").isNotNull()
+    latest = F.when(signed_in, F.struct("event_time", F.bitwise_not("user_id").alias("least")))  # the least id is the greatest here
+    earliest = F.when(signed_in, F.struct("event_time", "user_id"))
+    hours = at_device.groupBy("device_id", "_hour").agg(F.max(latest).alias("latest"), F.min(earliest).alias("earliest"))
+    by_device = Window.partitionBy("device_id")
+    earlier = by_device.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(
+        "device_id", "_hour", F.max("latest").over(earlier)["least"].alias("_before"), F.min("earliest").over(by_device)["user_id"].alias("_first")
+    )
+    so_far = Window.partitionBy("device_id", "_hour").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = at_device.withColumn("_latest", F.max(latest).over(so_far)["least"]).join(hours, ["device_id", "_hour"])
+    user = F.coalesce("user_id", F.bitwise_not("_latest"), F.bitwise_not("_before"), "_first")
+    assigned = found.select(*events.columns, user.alias("assigned_user_id"))
+    return assigned.union(events.where("device_id is null").select("*", F.col("user_id").alias("assigned_user_id")))

@@ -8,27 +8,37 @@ first and last active dates, both states and the active dates up to the date
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions import SOCIAL_RULES, channel_rules, referrer_channel
 from tablewright.operators import growth as ops
+from tablewright.operators.forecast import return_forecast
 from tablewright.plans.common import (
     MONTH_END,
     MONTH_START,
+    SITE_MARKERS,
     days,
     empty,
     store_for,
     web_activity,
 )
+from tablewright.plans.web_traffic import CHANNEL_SQL
 from tablewright.sources import (
     ProgressLog,
     read_partition,
     read_store,
+    read_table,
     replace_table,
     write_partition,
 )
 
+# The last day of the month with a whole week after it.
+FORECAST_DAY = dt.date(2025, 1, 24)
+
 GROWTH_DDL = (
     "user_id bigint, first_active_date date, last_active_date date, "
     "daily_active_state string, weekly_active_state string, "
@@ -164,6 +174,26 @@ def weekly_retention_curve(
     return ops.retention_from_activity(active, start, end, window_days=7)
 
 
+def retention_by_first_channel(
+    spark: SparkSession,
+    source_dir: str,
+    start: dt.date = MONTH_START,
+    end: dt.date = MONTH_END,
+    own_hosts: Sequence[str] = SITE_MARKERS,
+) -> DataFrame:
+    """Share of users active N days after first being seen, by the marketing channel that first brought them."""
+    events = read_table(spark, source_dir, "web_events").where(F.to_date("event_time") >= F.lit(start))
+    channel = referrer_channel("referrer", channel_rules(own_hosts, SOCIAL_RULES))
+    return ops.retention_by_first(events, end, channel, "first_channel")
+
+
+def user_return_forecast(
+    spark: SparkSession, source_dir: str, day: dt.date = FORECAST_DAY, start: dt.date = MONTH_START
+) -> DataFrame:
+    """How likely each user seen until ``day`` is to come back in the week after it, and whether they did."""
+    return return_forecast(web_activity(spark, source_dir, start, day + dt.timedelta(days=7)), day)
+
+
 def growth_accounting_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily check that active users move only through New, Resurrected and Churned."""
     return ops.accounting_identity(growth_snapshots(spark, source_dir))
@@ -270,3 +300,18 @@ GROWTH_ACCOUNTING_IDENTITY_SQL = (
     "d.churned, d.active - (COALESCE(p.active, 0) + d.new + d.resurrected - d.churned) AS gap "
     "FROM d LEFT JOIN d p ON p.date + 1 = d.date"
 )
+
+RETENTION_BY_FIRST_CHANNEL_SQL = f"""
+WITH hits AS (
+  SELECT user_id, event_time, {CHANNEL_SQL} AS channel FROM web_events
+  WHERE user_id IS NOT NULL AND event_time >= DATE '2025-01-01'
+),
+firsts AS (
+  SELECT user_id, MIN(channel) AS first_channel FROM hits
+  WHERE (user_id, event_time) IN (SELECT (user_id, MIN(event_time)) FROM hits GROUP BY user_id) GROUP BY user_id
+)
+SELECT first_channel, CAST(date - first_active_date AS INTEGER) AS days_since_first_active,
+       COUNT(*) FILTER (WHERE daily_active_state IN ('New', 'Retained', 'Resurrected')) AS number_active, COUNT(*) AS n_users,
+       COUNT(*) FILTER (WHERE daily_active_state IN ('New', 'Retained', 'Resurrected')) / COUNT(*) AS pct_active
+FROM ({GROWTH_SNAPSHOTS_SQL}) s JOIN firsts USING (user_id) GROUP BY 1, 2
+"""

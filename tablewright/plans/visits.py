@@ -48,6 +48,25 @@ def signup_conversion_by_first_channel(
     return ops.first_visit_conversion(events, channel_rules(own_hosts, SOCIAL_RULES))
 
 
+def page_flow_by_session(
+    spark: SparkSession, source_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)
+) -> DataFrame:
+    """Which page follows which within sessions, and where sessions start and end."""
+    return ops.page_flow(read_table(spark, source_dir, "web_events"), gap)
+
+
+def logged_out_hits_attribution(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Store the page log with the user each hit is assigned to, and count every user's own and assigned hits."""
+    root = store_for(spark, "attributed_page_hits", store)
+    hits = ops.attributed_hits(read_table(spark, source_dir, "web_events")).withColumn("event_date", F.to_date("event_time"))
+    replace_table(hits, root, ["event_date"])
+    return read_store(spark, root, hits.schema).groupBy(F.col("assigned_user_id").alias("user_id")).agg(
+        F.count(F.col("user_id")).alias("n_own_hits"),
+        F.count_if(F.col("user_id").isNull()).alias("n_assigned_hits"),
+        F.min("event_time").alias("first_seen"),
+    )
+
+
 USER_SESSIONS_SQL = f"""
 WITH hits AS (
   SELECT user_id, event_time, url, {CHANNEL_SQL} AS channel,
@@ -83,3 +102,35 @@ SELECT CAST(first AS DATE) AS first_active_date, first_channel, COUNT(*) AS n_us
        AVG(epoch_us(reached) - epoch_us(first)) AS avg_us_to_signup
 FROM users GROUP BY 1, 2
 """
+
+PAGE_FLOW_SQL = """
+WITH views AS (SELECT DISTINCT user_id, event_time, url FROM web_events WHERE user_id IS NOT NULL),
+placed AS (
+  SELECT url, lag(url) OVER w AS before, event_time - lag(event_time) OVER w <= INTERVAL 30 MINUTE AS follows,
+         lead(event_time) OVER w - event_time <= INTERVAL 30 MINUTE AS goes_on
+  FROM views WINDOW w AS (PARTITION BY user_id ORDER BY event_time, url)
+),
+steps AS (
+  SELECT CASE WHEN follows THEN before END AS from_url, url AS to_url FROM placed
+  UNION ALL SELECT url, NULL FROM placed WHERE goes_on IS NOT TRUE
+)
+SELECT from_url, to_url, COUNT(*) AS n_steps, COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_url) AS pct_steps
+FROM steps GROUP BY from_url, to_url
+"""
+
+LOGGED_OUT_HITS_SQL = """
+WITH own AS (
+  SELECT device_id, event_time, MIN(user_id) AS user_id FROM web_events
+  WHERE user_id IS NOT NULL AND device_id IS NOT NULL GROUP BY device_id, event_time
+),
+firsts AS (SELECT device_id, arg_min(user_id, event_time) AS user_id FROM own GROUP BY device_id),
+assigned AS (
+  SELECT COALESCE(w.user_id, own.user_id, firsts.user_id) AS assigned, w.user_id, w.event_time
+  FROM web_events w
+  ASOF LEFT JOIN own ON w.device_id = own.device_id AND w.event_time >= own.event_time
+  LEFT JOIN firsts ON w.device_id = firsts.device_id
+)
+SELECT assigned AS user_id, COUNT(user_id) AS n_own_hits, COUNT(*) - COUNT(user_id) AS n_assigned_hits,
+       MIN(event_time) AS first_seen
+FROM assigned GROUP BY assigned
+"""

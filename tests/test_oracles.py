@@ -66,6 +66,9 @@ CASES = [
     (facts.points_by_scoring_class_at_game, facts.POINTS_BY_SCORING_CLASS_SQL),
     (facts.team_season_standings, facts.TEAM_SEASON_STANDINGS_SQL),
     (site_metrics.user_metrics_all_months, site_metrics.USER_METRICS_ALL_MONTHS_SQL),
+    (visits.page_flow_by_session, visits.PAGE_FLOW_SQL),
+    (visits.logged_out_hits_attribution, visits.LOGGED_OUT_HITS_SQL),
+    (growth.retention_by_first_channel, growth.RETENTION_BY_FIRST_CHANNEL_SQL),
     (refresh.activity_tables_daily_refresh, refresh.ACTIVITY_REPORT_SQL),
 ]
 
