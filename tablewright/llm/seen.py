@@ -1,7 +1,7 @@
 """Bloom filters of hashes seen once and seen twice, built by all tasks together.
 
-A hash belongs to one of 64 stripes, and two bits of its stripe stand for it. Tasks send their
-hashes to the stripe's task, which keeps one bit array for hashes seen and one for hashes seen again.
+Hashes are mixed first, as callers may send only the least of many. A mixed hash belongs to one of 64 stripes, and two bits of its stripe stand for it. Tasks send 32 more bits of each
+hash to the stripe's task, which keeps one bit array for hashes seen and one for hashes seen again.
 The filters have a fixed size, ``BITS``, whatever the input: they can be broadcast safely. With
 far more hashes than bits more of them look repeated, which costs later steps time, never results;
 a hash that was repeated is always found.
@@ -19,13 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from tablewright.llm.rolling import mix
+
 BITS = 1 << 27
 STRIPES = 64
-_MASK = np.uint64(BITS // STRIPES - 1)
-_WIDTH = np.uint64((BITS // STRIPES).bit_length() - 1)
+_WIDTH = (BITS // STRIPES).bit_length() - 1
 _STRIPE = np.uint64(64 - STRIPES.bit_length() + 1)
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits below the stripe's, which keep the order within a stripe."""
+    return (hashes >> (_STRIPE - np.uint64(32))).astype(np.uint32)
+
+
+def _places(short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of a stripe that stand for a hash."""
+    rest = np.uint32(32 - _WIDTH)
+    return short >> rest, (short * np.uint32(0x9E3779B1)) >> rest
+
+
 def _again(ordered: np.ndarray) -> np.ndarray:
     """Of sorted hashes: which equal the one before."""
     same = np.zeros(len(ordered), bool)
@@ -35,12 +47,13 @@ def _again(ordered: np.ndarray) -> np.ndarray:
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes = np.sort(batch.column(0).drop_null().to_numpy(zero_copy_only=False).view(np.uint64))
+        hashes = np.sort(mix(batch.column(0).drop_null().to_numpy(zero_copy_only=False).view(np.uint64)))
         same = _again(hashes)
         same[1:] &= same[:-1].copy()  # two of a kind say all
         hashes = hashes[~same]
+        short = _short(hashes)
         bounds = np.searchsorted(hashes >> _STRIPE, np.arange(STRIPES + 1))
-        rows = [(i, hashes[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
+        rows = [(i, short[a:b].tobytes()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["stripe", "hashes"])
 
 
@@ -49,8 +62,8 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for stripe, group in itertools.groupby(rows, lambda row: row[0]):
         once, twice = np.zeros(BITS // STRIPES, bool), np.zeros(BITS // STRIPES, bool)
         for _, packed in group:
-            hashes = np.frombuffer(packed.as_buffer(), np.uint64)
-            a, b = hashes & _MASK, (hashes >> _WIDTH) & _MASK
+            hashes = np.frombuffer(packed.as_buffer(), np.uint32)
+            a, b = _places(hashes)
             again = (once[a] & once[b]) | _again(hashes)
             once[a] = once[b] = True
             twice[a[again]] = twice[b[again]] = True
@@ -69,9 +82,10 @@ class Seen:
         self._bits = hashes.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
-        hashes = hashes.view(np.uint64)
-        base, bits = (hashes >> _STRIPE) << _WIDTH, self._bits.value
-        return self._has(bits, base | (hashes & _MASK)) & self._has(bits, base | ((hashes >> _WIDTH) & _MASK))
+        hashes = mix(hashes.view(np.uint64))
+        base, bits = (hashes >> _STRIPE) << np.uint64(_WIDTH), self._bits.value
+        a, b = _places(_short(hashes))
+        return self._has(bits, base | a) & self._has(bits, base | b)
 
     @staticmethod
     def _has(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
