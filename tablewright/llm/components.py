@@ -43,17 +43,21 @@ def components(links: DataFrame) -> DataFrame:
 BLOCK = 500
 
 
-def each_pair(members: DataFrame, compare: Callable[[list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def each_pair(members: DataFrame, compare: Callable[[list[tuple]], Iterable[tuple]], schema: str, wide: DataFrame | None = None) -> DataFrame:
     """What ``compare`` returns for groups of members that bring every two of a component together.
 
     ``members`` has node and component among its columns; ``compare`` gets rows without the component, but with the number of
     the member's block and of all blocks at the end. A large component is dealt into blocks, and every two blocks meet in a task
-    of their own, so two members of one block meet once less than there are blocks.
+    of their own, so two members of one block meet once less than there are blocks. Large columns can stand in ``wide``, one row for
+    each node, and are joined once the blocks are known.
     """
     columns = [c for c in members.columns if c != "component"]
     parts = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     own, other = F.pmod(F.xxhash64("node"), "parts").cast("int"), F.col("other")
     members = members.join(parts, "component").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("other != own or parts = 1")
+    if wide is not None:
+        members = members.join(wide, "node")
+        columns += [c for c in wide.columns if c != "node"]
     members = members.select("component", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), *columns, "own", "parts")
     kinds = StructType.fromDDL(schema)
 

@@ -106,7 +106,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     cells = units.mapInArrow(cells, "node long, rounded binary, component long")
     alike = components(stored(each_pair(cells, meet, "node long, low long").distinct(), "near"))
-    links = stored(each_pair(units.join(alike, "node").select("node", "unit", "component"), count, "node long, low long, links double"), "vector-links")
+    links = stored(each_pair(alike, count, "node long, low long, links double", units), "vector-links")
     counts = links.groupBy("node").agg(F.round(F.sum("links")).cast("long").alias("links"))
     found = counts.join(components(links.select("node", "low")), "node", "left")
     rows = vectors.select("vec_id").join(found, F.col("vec_id") == F.col("node"), "left")
