@@ -144,9 +144,16 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = False)
     needed = texts.where(Seen(rims.select("row"), again=False).has("row"))
     strings = stored(needed.join(rims, "row").select("row", F.col("text").cast("binary"), "rims").mapInArrow(single, "row long, anchor long, part int, starts binary, strings binary"), "strings")
     group = ["anchor", "part"]
-    counts = stored(strings.repartition(*group).sortWithinPartitions(*group).mapInArrow(count, "anchor long, part int, string long, copies long, row long, start int"), "string-counts")
-    again = counts.groupBy("string").agg(F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first")).where("copies > 1")
-    again = counts.select(*group, "string").join(again, "string").select("first.row", *group, "string", "first.start")
+    counts = strings.repartition(*group).sortWithinPartitions(*group).mapInArrow(count, "anchor long, part int, string long, copies long, row long, start int")
+    if keep_first:
+        counts = stored(counts, "string-counts")
+        again = counts.groupBy("string").agg(F.sum("copies").alias("copies"), F.min(F.struct("row", "start")).alias("first"))
+        again = again.select("string", "copies", "first.row", "first.start")
+    else:  # only the earliest copy's place is ever asked for
+        counts = stored(counts.drop("row", "start"), "string-counts")
+        again = counts.groupBy("string").agg(F.sum("copies").alias("copies"))
+        again = again.withColumns({"row": F.lit(None).cast("long"), "start": F.lit(None).cast("int")})
+    again = counts.select(*group, "string").join(again.where("copies > 1"), "string").select("row", *group, "string", "start")
     both = strings.unionByName(again, allowMissingColumns=True).select("row", *group, "starts", "strings", "string", "start")
     partial = both.repartition(*group).sortWithinPartitions(*group).mapInArrow(mark, "row long, start int, end int")
     return whole.union(partial)
