@@ -17,7 +17,7 @@ from tablewright.llm.curriculum import training_order, training_times
 from tablewright.llm.fingerprints import edits_fingerprinted, likeness, weighted_samples
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.merge_dropout import WHOLE, decode, encode, merge_long, merge_short, segment, skips
-from tablewright.llm.ngram_join import similar_documents
+from tablewright.llm.ngram_join import run_keys, similar_documents
 from tablewright.llm.pieces import default_path, vocabulary
 from tablewright.llm.repeated_passages import repeated_spans
 from tablewright.llm.sharding import byte_shards
@@ -104,6 +104,20 @@ def test_similar_documents_equal_all_pairs(docs, none):
     assert similar_documents(none).count() == 0
 
 
+@pytest.mark.parametrize("percent", [51, 67, 80, 85, 95])
+def test_similar_sets_share_a_key_and_a_passage_alone_gives_none(percent):
+    draw = np.random.default_rng(percent)
+    for size in [*range(1, 60), 200, 1000]:
+        union = np.sort(draw.integers(0, 1 << 62, size).astype(np.uint64))
+        apart = np.linspace(0, size - 1, (100 - percent) * size // 100 + 2).astype(int)[1:-1]  # spread evenly, which leaves the shortest runs
+        x, y = np.delete(union, apart[::2]), np.delete(union, apart[1::2])
+        assert len(np.intersect1d(run_keys(x, len(x), percent), run_keys(y, len(y), percent)))
+    passage, *rest = draw.integers(0, 1 << 62, (21, 50)).astype(np.uint64)
+    x, y = (np.sort(np.concatenate([passage, *own])) for own in (rest[:10], rest[10:]))
+    if percent >= 80:
+        assert not len(np.intersect1d(run_keys(x, len(x), percent), run_keys(y, len(y), percent)))
+
+
 def test_shards_are_even_and_slots_gapless(docs, none):
     found = byte_shards(docs, shards=2).collect()
     assert len(found) == len(rows())
