@@ -20,6 +20,7 @@ from tablewright.llm.merge_dropout import WHOLE, decode, encode, merge_long, mer
 from tablewright.llm.ngram_join import run_keys, similar_documents
 from tablewright.llm.pieces import default_path, vocabulary
 from tablewright.llm.repeated_passages import repeated_spans
+from tablewright.llm.seen import Seen
 from tablewright.llm.sharding import byte_shards
 from tablewright.llm.stored import row_key
 from tablewright.llm.token_counts import count_words, log_chances
@@ -118,6 +119,13 @@ def test_similar_sets_share_a_key_and_a_passage_alone_gives_none(percent):
         assert not len(np.intersect1d(run_keys(x, len(x), percent), run_keys(y, len(y), percent)))
 
 
+def test_filters_of_few_hashes_are_small(spark):
+    values = np.random.default_rng(3).integers(-(1 << 62), 1 << 62, 2000)
+    found = Seen(spark.createDataFrame([(int(v),) for v in values[:1000]], "hash long"), again=False)
+    assert found[values[:1000]].all() and found[values[1000:]].sum() < 10
+    assert len(found._bits.value) < 1 << 16
+
+
 def test_shards_are_even_and_slots_gapless(docs, none):
     found = byte_shards(docs, shards=2).collect()
     assert len(found) == len(rows())
