@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.llm.positions import numbered
 from tablewright.llm.stored import COLUMNS, documents, row_key, stored
 from tablewright.sources import read_table
 
@@ -107,6 +108,17 @@ def training_order(docs: DataFrame, numbered: bool = False, **settings) -> DataF
     return rows.repartitionByRange("time", "row").sortWithinPartitions("time", "row").select(*COLUMNS, *["pass"] * numbered)
 
 
+def training_places(docs: DataFrame, **settings) -> DataFrame:
+    """``training_times`` with places: where each pass over a row stands in the order of training, counted from 0.
+
+    All passes are sorted by the time when they are due. Settings are those of ``training_times``.
+    """
+    plan = stored(training_times(docs, **settings).withColumn("at", F.monotonically_increasing_id()), "mix-plan")
+    passes = numbered(plan.select(F.lit(0).alias("group"), F.explode("times").alias("time"), "row", F.col("at").alias("id")), ["time", "row"])
+    places = passes.groupBy(F.col("id").alias("at")).agg(F.sort_array(F.collect_list("number")).alias("places"))
+    return plan.join(places, "at", "left").withColumn("places", F.coalesce("places", F.array().cast("array<long>"))).drop("at")
+
+
 def sources_mixed(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, and when each pass over it is due."""
-    return training_times(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "times")
+    """How many words of each document the mix takes, when each pass over it is due, and its place in the order of training."""
+    return training_places(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "times", "places")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm import repeated_passages
 from tablewright.llm.agendas import Agendas
-from tablewright.llm.curriculum import training_order, training_times
+from tablewright.llm.curriculum import training_order, training_places, training_times
 from tablewright.llm.fingerprints import edits_fingerprinted, likeness, weighted_samples
 from tablewright.llm.line_dedup import drop_repeated_lines
 from tablewright.llm.merge_dropout import WHOLE, decode, encode, merge_long, merge_short, segment, skips
@@ -146,6 +146,14 @@ def test_the_mix_takes_its_targets(docs, none):
     assert training_order(none).count() == 0
 
 
+def test_places_follow_the_order_of_training(docs):
+    docs = docs.dropDuplicates(["doc_id"])
+    found = training_places(docs).collect()
+    assert all(len(r["places"]) == len(r["times"]) for r in found)
+    placed = [r["doc_id"] for _, r in sorted((p, r) for r in found for p in r["places"])]
+    assert placed == [r["doc_id"] for r in training_order(docs).collect()] and len(placed) > len(found) / 2
+
+
 def test_dropout_changes_pieces_and_never_texts(docs, none):
     model = default_path()
     plain, varied = encode(docs, model, 0.0), encode(docs, model, 0.3)
