@@ -18,8 +18,9 @@ def user_sessions(
     """One row per user and session: hits that follow each other at most ``gap`` apart.
 
     Time is cut into slices as long as the gap, so hits of one slice always share a session. Hits are
-    summed up per user, slice and page before any shuffle, and sessions are joined from slices: a user
-    who never stops clicking costs a row per slice, not per hit. Hits without a user are left out.
+    summed up per user, slice and page before any shuffle, and sessions are joined from these sums: a user
+    who never stops clicking costs a row per slice and page, not per hit. The sums are dealt by user once, and all later steps
+    work where they lie. Hits without a user are left out.
     Of entries, exits and channels at the same time the least name counts.
     """
     width = gap // dt.timedelta(microseconds=1)
@@ -27,38 +28,26 @@ def user_sessions(
         "user_id", "url", "event_time", referrer_channel("referrer", rules).alias("channel"),
         F.floor(epoch_micros("event_time") / width).alias("slice"),
     )
+    sums = [F.sum("n_hits").alias("n_hits"), F.min("first").alias("first"), F.max("last").alias("last")]
     pages = hits.groupBy("user_id", "slice", "url").agg(
         F.count(F.lit(1)).alias("n_hits"),
         F.min(F.struct("event_time", "channel")).alias("first"),
         F.max("event_time").alias("last"),
-    )
-    slices = pages.groupBy("user_id", "slice").agg(
-        F.sum("n_hits").alias("n_hits"),
-        F.max("last").alias("last"),
-        F.min("first").alias("first"),
-        F.min(F.struct("first.event_time", "url")).alias("entry"),
-        F.min(F.struct(-epoch_micros("last"), "url")).alias("exit"),
-    )
+    ).repartition("user_id")
     by_user = Window.partitionBy("user_id").orderBy("slice")
-    pause = epoch_micros("first.event_time") - epoch_micros(F.lag("last").over(by_user))
-    begins = F.when(F.coalesce(pause > width, F.lit(True)), F.col("first.event_time"))
-    slices = slices.withColumn("begins", begins).withColumn(
-        "session_start",
-        F.last("begins", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    sessions = slices.groupBy("user_id", "session_start").agg(
+    began = F.min("first.event_time").over(by_user.rangeBetween(Window.currentRow, Window.currentRow))
+    pause = epoch_micros(began) - epoch_micros(F.max("last").over(by_user.rangeBetween(Window.unboundedPreceding, -1)))
+    pages = pages.withColumn("begins", F.when(F.coalesce(pause > width, F.lit(True)), began))
+    start = F.max("begins").over(by_user.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    pages = pages.withColumn("session_start", start).groupBy("user_id", "session_start", "url").agg(*sums)
+    return pages.groupBy("user_id", "session_start").agg(
         F.max("last").alias("session_end"),
         F.sum("n_hits").alias("n_hits"),
-        F.min("entry")["url"].alias("entry_url"),
-        F.min("exit")["url"].alias("exit_url"),
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min(F.struct("first.event_time", "url"))["url"].alias("entry_url"),
+        F.min(F.struct(-epoch_micros("last"), "url"))["url"].alias("exit_url"),
         F.min("first")["channel"].alias("channel"),
     )
-    seen = pages.join(slices.select("user_id", "slice", "session_start"), ["user_id", "slice"])
-    seen = seen.select("user_id", "session_start", "url").distinct()
-    n_pages = seen.groupBy("user_id", "session_start").agg(F.count(F.lit(1)).alias("n_pages"))
-    return sessions.join(n_pages, ["user_id", "session_start"]).select(
-        "user_id", "session_start", "session_end", "n_hits", "n_pages", "entry_url", "exit_url", "channel"
-    )
 
 
 def first_visit_conversion(

@@ -85,3 +85,13 @@ def test_counts_that_start_late_know_earlier_activity(spark):
 def test_own_hosts_are_a_setting(spark, sf0001):
     found = web_traffic.referrer_channel_classify(spark, sf0001, own_hosts=["instagram"])
     assert found.where((F.col("channel") == "On Site") != F.col("referrer").contains("instagram")).count() == 0
+
+
+def steps_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sessions_deal_hits_twice_and_join_nothing(spark):
+    plan = steps_of(user_sessions(spark.createDataFrame([(1, at("03 10:00:00"), "/a", None)], SCHEMA), RULES))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan
