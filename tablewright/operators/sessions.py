@@ -80,14 +80,14 @@ def page_flow(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -
     views = events.where("user_id is not null").select(
         "user_id", F.floor(epoch_micros("event_time") / width).alias("slice"), "event_time", "url"
     )
-    views = views.repartition("user_id", "slice").distinct()
-    by_slice = Window.partitionBy("user_id", "slice").orderBy("event_time", "url")
-    inside = views.select(
-        F.lag("url").over(by_slice).alias("from_url"), F.col("url").alias("to_url"), F.row_number().over(by_slice).alias("place")
-    )
-    inside = inside.where("place > 1").groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n_steps"))
+    views = views.repartition("user_id", "slice")
+    view, by_slice = F.struct("event_time", "url"), Window.partitionBy("user_id", "slice").orderBy("event_time", "url")
+    # Hits of one view are neighbours in this order.
+    inside = views.select("url", view.alias("view"), F.lag(view).over(by_slice).alias("before"))
+    inside = inside.where("before is not null and not before <=> view").select(F.col("before.url").alias("from_url"), F.col("url").alias("to_url"))
+    inside = inside.groupBy("from_url", "to_url").agg(F.count(F.lit(1)).alias("n_steps"))
 
-    view, by_user = F.struct("event_time", "url"), Window.partitionBy("user_id").orderBy("slice")
+    by_user = Window.partitionBy("user_id").orderBy("slice")
     slices = views.groupBy("user_id", "slice").agg(F.min(view).alias("first"), F.max(view).alias("last"))
     slices = slices.select(
         "first", "last", F.lag("last").over(by_user).alias("before"), F.lead("slice").over(by_user).isNull().alias("ends")

@@ -10,7 +10,7 @@ from oracle import rows_of_spark
 from tablewright.functions import SOCIAL_RULES, channel_rules
 from tablewright.operators.activity import active_user_counts
 from tablewright.operators.metrics import monthly_metrics
-from tablewright.operators.sessions import first_visit_conversion, user_sessions
+from tablewright.operators.sessions import first_visit_conversion, page_flow, user_sessions
 from tablewright.plans import site_metrics, web_traffic
 
 SCHEMA = "user_id long, event_time timestamp_ntz, url string, referrer string"
@@ -95,3 +95,11 @@ def test_sessions_deal_hits_twice_and_join_nothing(spark):
     plan = steps_of(user_sessions(spark.createDataFrame([(1, at("03 10:00:00"), "/a", None)], SCHEMA), RULES))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Join" not in plan
+
+
+def test_repeated_hits_are_one_view_and_need_no_table_of_all_views(spark):
+    same = at("03 10:00:00")
+    hits = [(1, same, "/b", None), (1, same, "/a", None), (1, same, "/b", None), (1, at("03 10:00:01"), "/b", None), (1, same, "/a", None)]
+    flow = page_flow(spark.createDataFrame(hits, SCHEMA))
+    assert sorted((r["from_url"] or "", r["to_url"] or "", r["n_steps"]) for r in flow.collect()) == [("", "/a", 1), ("/a", "/b", 1), ("/b", "", 1), ("/b", "/b", 1)]
+    assert "keys=[user_id#" not in "".join(line for line in steps_of(flow).splitlines() if "HashAggregate" in line and "SortAggregate" not in line)
