@@ -98,10 +98,10 @@ def site_hits_array_step(
     known = [d for d in range(1, day_of_month(month, None) + 1) if _periods(month, [d])[0] in done]
     stored = _month_rows(spark, root, month, METRIC_NAME) if known else empty(spark, metrics_schema())
     if set(range(1, day)) <= set(known):
-        updates = ops.array_metric_step(stored, events, month, day, METRIC_NAME)
+        merged = ops.array_metric_step(stored, events, month, day, METRIC_NAME).to(metrics_schema())  # holds all stored users
     else:
         updates = ops.array_metric_backfill(events, month, max(day, *known, 1), METRIC_NAME)
-    merged = merge_rows(updates, stored, METRICS_KEY, metrics_schema())
+        merged = merge_rows(updates, stored, METRICS_KEY, metrics_schema())
     partition = {"month_start": month, "metric_name": METRIC_NAME}
     write_partition(merged, root, partition, periods=_periods(month, range(1, max(day, *known, 1) + 1)))
     return _month_rows(spark, root, month, METRIC_NAME)

@@ -38,3 +38,11 @@ def test_months_share_a_table(spark, store, tmp_path):
 def test_a_day_that_the_month_lacks_is_refused(spark, sf0001):
     with pytest.raises(ValueError):
         jobs.site_hits_arrays(spark, sf0001, FEBRUARY, 30)
+
+
+def test_the_next_day_is_merged_once(spark, sf0001, store, monkeypatch):
+    first = rows(jobs.site_hits_array_step(spark, sf0001, 1, store=store))
+    monkeypatch.setattr(jobs, "merge_rows", None)  # the step itself carries all stored users
+    second = rows(jobs.site_hits_array_step(spark, sf0001, 2, store=store))
+    assert {user for user, _ in first} <= {user for user, _ in second}
+    assert second == rows(jobs.site_hits_arrays(spark, sf0001, through_day=2))
