@@ -179,14 +179,17 @@ def max_edge_property(
 def neighbor_report(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Per player-to-player edge: subject name, games per point, edge points and games as text."""
     to_players = edges.where(F.col("object_type") == "player")
-    joined = _subject_join(vertices, to_players)
-    games = json_text("v.properties", "number_of_games").cast("double")
-    points = json_text("v.properties", "total_points").cast("double")
-    return joined.select(
-        json_text("v.properties", "player_name").alias("player_name"),
+    games = json_text("properties", "number_of_games").cast("double")
+    points = json_text("properties", "total_points").cast("double")
+    # Once for each vertex, as it has many edges.
+    subjects = vertices.select(
+        "identifier", "type", json_text("properties", "player_name").alias("player_name"), ratio_unit_guard(games, points).alias("games_per_point")
+    )
+    return _subject_join(subjects, to_players).select(
+        "player_name",
         F.col("e.object_identifier").alias("object_identifier"),
         F.col("e.edge_type").alias("edge_type"),
-        ratio_unit_guard(games, points).alias("games_per_point"),
+        "games_per_point",
         json_text("e.properties", "subject_points").alias("subject_points"),
         json_text("e.properties", "num_games").alias("num_games"),
     )

@@ -51,3 +51,9 @@ def test_day_filter_reaches_scan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(growth.retention_curve(spark, sf0001))
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in plan
+
+
+def test_vertex_properties_are_read_once_per_vertex(spark, sf0001):
+    plan = _plan(graph.graph_neighbor_report(spark, sf0001))
+    assert "number_of_games" in plan
+    assert "number_of_games" not in plan[: plan.index("Join")]
