@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.llm.seen import Seen
 from tablewright.operators import graph as ops
 from tablewright.operators.quality import assert_primary_key
 from tablewright.plans.common import LAST_SEASON, store_for
@@ -89,9 +90,13 @@ def graph_season_append(
             if part.properties is None:
                 append(new, path, periods=[year], check=checked)
             else:
-                grown = ops.grow(read_store(spark, path, schema), new, part.key, part.properties, year).to(schema)
+                # Most rows keep their properties: they are copied without a shuffle, and their keys were checked when they came.
+                key = F.xxhash64(*part.key)
+                touched = Seen(new.select(key.alias("key")), again=False).has(key)
+                held = read_store(spark, path, schema)
+                grown = ops.grow(held.where(touched), new, part.key, part.properties, year).to(schema).union(held.where(~touched))
                 done.add(year)
-                replace_table(grown, path, periods=sorted(done), check=checked)
+                replace_table(grown, path, periods=sorted(done), check=lambda rows, touched=touched, checked=checked: checked(rows.where(touched)))
 
     counts = [
         F.count_if(F.coalesce(F.col("added_season") == season, F.lit(False))).alias("n_added"),

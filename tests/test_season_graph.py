@@ -63,3 +63,18 @@ def test_a_stopped_run_goes_on_and_a_late_store_catches_up(spark, sf0001, store,
     monkeypatch.undo()
     jobs.graph_season_append(spark, sf0001, 2021, store)
     assert stored(spark, store) == built(spark, sf0001, 2021)
+
+
+def test_only_rows_that_a_season_may_change_are_joined_with_it(spark, sf0001, store, monkeypatch):
+    jobs.graph_season_append(spark, sf0001, 2021, store)
+    pairs = jobs.season_graph(spark, store, "edges").where("object_type = 'player'").count()
+    grow, joined = ops.grow, []
+
+    def counted(held, *args):
+        joined.append(held.count())
+        return grow(held, *args)
+
+    monkeypatch.setattr(ops, "grow", counted)
+    jobs.graph_season_append(spark, sf0001, 2022, store)
+    assert joined[-1] < pairs / 2
+    assert stored(spark, store) == built(spark, sf0001, 2022)
