graph_season_append: deal player pairs before summing them

Symptom: building the pair edges spilled to disk when box scores grew, in the tasks that join the lines of a game.
Evidence: those tasks also summed pairs, though few pairs repeat within one task. On 923,602 lines (4 cores, 2 GB heap) they held up to 445 MB each and spilled 42 MB.
Fix: pairs go to the task of their pair first and are summed only there, with a flag for teammates instead of the edge type's text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2112 -> 1409 s, shuffle 4.05 -> 3.52 GB, spill 2.47 -> 0.00 GB, read 3.75 -> 3.94 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 973 -> 1074 MB; at 6 GB of input CPU 9106 -> 6199 s, shuffle 26.18 -> 22.25 GB, spill 17.70 -> 0.00 GB, read 23.53 -> 24.63 GB, longest task 90 -> 35 s, peak JVM execution memory of a task 2873 -> 1141 MB; with hot keys, at 1 GB of input CPU 1908 -> 1375 s, shuffle 4.04 -> 3.51 GB, spill 2.47 -> 0.00 GB, read 3.75 -> 3.93 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 973 -> 1074 MB.

@@ -107,32 +107,35 @@ def player_pair_edges(details: DataFrame) -> DataFrame:
     Teammates (equal abbreviations) share a team; everyone else, including a
     NULL abbreviation, plays against. Pairs come from a self-join on the game
     with ``a > b``; a game's roster bounds its pairs. Both sides reuse one
-    exchange by game.
+    exchange by game. Few pairs repeat within a task's games, so they are dealt
+    by pair before they are summed: a task that joins games holds no sums.
     """
     lines = player_games(details).select("game_id", "player_id", "team_abbreviation", "pts")
     a, b = lines.alias("a"), lines.alias("b")
+    same_team = F.coalesce(F.col("a.team_abbreviation") == F.col("b.team_abbreviation"), F.lit(False))
+    pair = ("subject", "object", "same_team")
     pairs = a.join(
         b, (F.col("a.game_id") == F.col("b.game_id")) & (F.col("a.player_id") > F.col("b.player_id"))
-    )
-    edge_type = F.when(
-        F.col("a.team_abbreviation") == F.col("b.team_abbreviation"), F.lit("shares_team")
-    ).otherwise(F.lit("plays_against"))
-    agg = pairs.groupBy(
+    ).select(
         F.col("a.player_id").alias("subject"),
         F.col("b.player_id").alias("object"),
-        edge_type.alias("edge_type"),
-    ).agg(
+        same_team.alias("same_team"),
+        F.col("a.pts").alias("subject_pts"),
+        F.col("b.pts").alias("object_pts"),
+    )
+    agg = pairs.repartition(*pair).groupBy(*pair).agg(
         F.count(F.lit(1)).alias("num_games"),
-        F.sum("a.pts").alias("subject_points"),
-        F.sum("b.pts").alias("object_points"),
+        F.sum("subject_pts").alias("subject_points"),
+        F.sum("object_pts").alias("object_points"),
     )
+    edge_type = F.when(F.col("same_team"), F.lit("shares_team")).otherwise(F.lit("plays_against"))
     props = json_object(
         num_games=F.col("num_games"),
         subject_points=F.col("subject_points"),
         object_points=F.col("object_points"),
     )
     return agg.select(
-        *_edge(F.col("subject"), "player", F.col("object"), "player", F.col("edge_type"), props)
+        *_edge(F.col("subject"), "player", F.col("object"), "player", edge_type, props)
     )
 
 

@@ -57,3 +57,9 @@ def test_vertex_properties_are_read_once_per_vertex(spark, sf0001):
     plan = _plan(graph.graph_neighbor_report(spark, sf0001))
     assert "number_of_games" in plan
     assert "number_of_games" not in plan[: plan.index("Join")]
+
+
+def test_tasks_that_join_games_hold_no_sums_of_pairs(spark, sf0001):
+    plan = _plan(graph.graph_player_pair_edges(spark, sf0001))
+    sums = plan[: plan.index("Join")]
+    assert "Exchange" in sums[sums.rindex("HashAggregate"):]

@@ -115,6 +115,15 @@ def test_pair_edges_worked_case(spark):
     player1 = [r.properties for r in graph.player_vertices(details.withColumn("player_name", F.lit("n"))).collect() if r.identifier == "1"][0]
     assert '"number_of_games":3' in player1 and '"total_points":27' in player1
 
+def test_pair_edges_keep_repeats_and_missing_values_apart(spark):
+    rows = [(1, 20, "A", 5), (1, 20, "A", 5), (1, 10, "A", None), (1, None, "A", 3), (2, 20, None, 7), (2, 10, None, 1), (None, 20, "A", 1), (None, 10, "A", 1)]
+    details = spark.createDataFrame(rows, "game_id long, player_id long, team_abbreviation string, pts int")
+    edges = graph.player_pair_edges(details).select("subject_identifier", "object_identifier", "edge_type", "properties")
+    assert sorted(map(tuple, edges.collect())) == [
+        ("20", "10", "plays_against", '{"num_games":1,"subject_points":7,"object_points":1}'),
+        ("20", "10", "shares_team", '{"num_games":1,"subject_points":5,"object_points":null}'),
+    ]
+
 
 def test_minutes_parsing(spark):
     # Malformed minute strings made up for the test.
