graph_build: check keys by their hashes first

Symptom: checking the keys of the stored edges spilled to disk.
Evidence: the check grouped every edge by five texts. On 923,602 box-score lines (4 cores, 1.4 GB heap, one run each) that spilled 90 of the job's 485 MB.
Fix: hashes of the keys are counted first; keys themselves are only grouped if a hash repeats or a key has a null part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 794 s, shuffle 3.77 -> 3.29 GB, spill 2.52 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1107 -> 1141 MB; at 6 GB of input CPU 5463 -> 3279 s, shuffle 22.89 -> 19.85 GB, spill 17.80 -> 0.00 GB, read 5.22 -> 5.51 GB, longest task 90 -> 27 s, peak JVM execution memory of a task 2743 -> 1007 MB; with hot keys, at 1 GB of input CPU 1058 -> 760 s, shuffle 3.77 -> 3.29 GB, spill 2.52 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1107 -> 1141 MB.

@@ -53,7 +53,15 @@ def primary_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def assert_primary_key(df: DataFrame, key: Sequence[str], table_name: str) -> None:
-    """Raise when ``key`` is not a primary key of ``df`` (shows a few offenders)."""
+    """Raise when ``key`` is not a primary key of ``df`` (shows a few offenders).
+
+    Hashes of the keys are counted first, as they take much less memory than keys of many texts. The keys
+    themselves are only compared if a hash repeats or a key has a NULL part.
+    """
+    hashes = df.select(F.when(~_any_null(key), F.xxhash64(*key)).alias("hash")).repartition("hash")
+    counts = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("n_rows"))
+    if counts.where("n_rows > 1 or hash is null").isEmpty():
+        return
     sample = primary_key_violations(df, key).limit(5).collect()
     if sample:
         raise ValueError(f"{table_name}: key {tuple(key)} violated, e.g. {sample}")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators import quality
 from tablewright.operators.quality import assert_primary_key
 from tablewright.sources import (
     ProgressLog,
@@ -104,3 +105,13 @@ def test_rows_without_a_partition_value_are_kept_apart(spark, store):
     replace_table(spark.createDataFrame([(1, "a", None), (2, "b", 2), (3, "c", 3)], SCHEMA), store, ["p"])
     overwrite_partitions(spark.createDataFrame([(4, "d", None)], SCHEMA), store, ["p"])
     assert _rows(spark, store) == [(2, "b", 2), (3, "c", 3), (4, "d", None)]
+
+
+def test_unique_keys_are_told_by_their_hashes(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a", 1), (1, "b", 1), (2, None, 1)], SCHEMA)
+    with pytest.raises(ValueError):
+        assert_primary_key(rows, ["k", "v"], "table")
+    with pytest.raises(ValueError):
+        assert_primary_key(rows.union(rows.where("v = 'a'")).where("v is not null"), ["k", "v"], "table")
+    monkeypatch.setattr(quality, "primary_key_violations", None)
+    assert_primary_key(rows.where("v is not null"), ["k", "v"], "table")
