graph_build: write edges without sorting them by type

Symptom: tasks that write the edge table spilled to disk.
Evidence: each task sorted its finished edges, with all their texts, by edge type before writing. On 923,602 box-score lines (4 cores, 1.4 GB heap, one run each) these tasks held up to 621 MB and spilled 379 MB.
Fix: a task keeps one file for each of the four edge types open, so its rows need no order. Tables with many partitions are still sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1128 -> 794 s, shuffle 3.77 -> 3.29 GB, spill 2.52 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1107 -> 1141 MB; at 6 GB of input CPU 5463 -> 3279 s, shuffle 22.89 -> 19.85 GB, spill 17.80 -> 0.00 GB, read 5.22 -> 5.51 GB, longest task 90 -> 27 s, peak JVM execution memory of a task 2743 -> 1007 MB; with hot keys, at 1 GB of input CPU 1058 -> 760 s, shuffle 3.77 -> 3.29 GB, spill 2.52 -> 0.00 GB, read 0.80 -> 0.84 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1107 -> 1141 MB.

@@ -20,7 +20,8 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +97,18 @@ def _rows(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType(fields)).parquet(root)
 
 
+@contextmanager
+def _open_files(spark: SparkSession, number: int) -> Iterator[None]:
+    """Writes inside keep files of up to ``number`` partitions open in each task, and only sort rows by partition if there are more."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(max(number, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _commit(
     df: DataFrame,
     root: str,
@@ -105,6 +118,7 @@ def _commit(
     check: Check | None = None,
     whole: bool = False,
     added: bool = False,
+    open_files: int = 0,
 ) -> None:
     """Write ``df`` as a new version, check it, then record it."""
     spark, root, version = df.sparkSession, root.rstrip("/"), uuid.uuid4().hex
@@ -114,7 +128,8 @@ def _commit(
         df.drop(*values).write.parquet(folder)
         partitions = [_partition(values)]
     elif partition_by:
-        df.write.partitionBy(*partition_by).parquet(path)
+        with _open_files(spark, open_files):
+            df.write.partitionBy(*partition_by).parquet(path)
         found = spark.read.schema(schema).parquet(path).select(*partition_by).distinct().collect()
         partitions = [_partition(row.asDict()) for row in found]
     else:
@@ -196,10 +211,14 @@ def replace_table(
     schema: StructType | None = None,
     periods: Iterable = (),
     check: Check | None = None,
+    open_files: int = 0,
 ) -> None:
-    """Rebuild a whole table, optionally forcing its declared schema first."""
+    """Rebuild a whole table, optionally forcing its declared schema first.
+
+    A task sorts its rows by partition before it writes them. With few partitions, ``open_files`` of their number spares that.
+    """
     content = df.to(schema) if schema is not None else df
-    _commit(content, root, partition_by, periods=periods, check=check, whole=True)
+    _commit(content, root, partition_by, periods=periods, check=check, whole=True, open_files=open_files)
 
 
 def merge_rows(updates: DataFrame, current: DataFrame, key: Sequence[str], schema: StructType) -> DataFrame:

@@ -115,3 +115,20 @@ def test_unique_keys_are_told_by_their_hashes(spark, monkeypatch):
         assert_primary_key(rows.union(rows.where("v = 'a'")).where("v is not null"), ["k", "v"], "table")
     monkeypatch.setattr(quality, "primary_key_violations", None)
     assert_primary_key(rows.where("v is not null"), ["k", "v"], "table")
+
+
+def test_few_partitions_are_written_without_sorting(spark, store, monkeypatch):
+    setting, writer, found = "spark.sql.maxConcurrentOutputFileWriters", type(spark.range(0).write), []
+    write, before = writer.parquet, spark.conf.get(setting)
+
+    def noted(self, path, *args, **kwargs):
+        found.append(spark.conf.get(setting))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", noted)
+    data = [(i, "a", i % 3) for i in range(9)]
+    for number in (3, 2):  # with 2, rows of the third partition are sorted after all
+        replace_table(spark.createDataFrame(data, SCHEMA).coalesce(1), store, ["p"], open_files=number)
+        assert _rows(spark, store) == data
+    assert {"3", "2"} <= set(found)
+    assert spark.conf.get(setting) == before
