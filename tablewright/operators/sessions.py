@@ -116,10 +116,13 @@ def attributed_hits(events: DataFrame) -> DataFrame:
 
     That is the user of the device's latest signed-in hit until then, or else of its first one; of several at
     one time the least id. Logged-out hits without a device, or on one that nobody signed in on, stay null. Each
-    hour of a device is looked through by itself and gets the latest user of the hours before.
+    hour of a device is looked through by itself and gets the latest user of the hours before. Hits without a device
+    go the same way, so that they need no reading of their own; they are dealt by their exact times, as nothing is looked up for them.
     """
-    at_device = events.where("device_id is not null").withColumn("_hour", F.date_trunc("hour", "event_time"))
-    signed_in = F.col("user_id").isNotNull()
+    has_device = F.col("device_id").isNotNull()
+    hits = events.withColumn("_hour", F.when(has_device, F.date_trunc("hour", "event_time")).otherwise(F.col("event_time")))
+    at_device = hits.where("device_id is not null")
+    signed_in = has_device & F.col("user_id").isNotNull()
     latest = F.when(signed_in, F.struct("event_time", F.bitwise_not("user_id").alias("least")))  # the least id is the greatest here
     earliest = F.when(signed_in, F.struct("event_time", "user_id"))
     hours = at_device.groupBy("device_id", "_hour").agg(F.max(latest).alias("latest"), F.min(earliest).alias("earliest"))
@@ -129,7 +132,7 @@ def attributed_hits(events: DataFrame) -> DataFrame:
         "device_id", "_hour", F.max("latest").over(earlier)["least"].alias("_before"), F.min("earliest").over(by_device)["user_id"].alias("_first")
     )
     so_far = Window.partitionBy("device_id", "_hour").orderBy("event_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    found = at_device.withColumn("_latest", F.max(latest).over(so_far)["least"]).join(hours, ["device_id", "_hour"])
+    timed = hits.where("device_id is null or event_time is not null")
+    found = timed.withColumn("_latest", F.max(latest).over(so_far)["least"]).join(hours, ["device_id", "_hour"], "left")
     user = F.coalesce("user_id", F.bitwise_not("_latest"), F.bitwise_not("_before"), "_first")
-    assigned = found.select(*events.columns, user.alias("assigned_user_id"))
-    return assigned.union(events.where("device_id is null").select("*", F.col("user_id").alias("assigned_user_id")))
+    return found.select(*events.columns, user.alias("assigned_user_id"))

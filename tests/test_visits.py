@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from oracle import rows_of_spark
 from tablewright.functions import SOCIAL_RULES, channel_rules
 from tablewright.operators.activity import active_user_counts
 from tablewright.operators.metrics import monthly_metrics
-from tablewright.operators.sessions import first_visit_conversion, page_flow, user_sessions
+from tablewright.operators.sessions import attributed_hits, first_visit_conversion, page_flow, user_sessions
 from tablewright.plans import site_metrics, web_traffic
 
 SCHEMA = "user_id long, event_time timestamp_ntz, url string, referrer string"
@@ -103,3 +104,15 @@ def test_repeated_hits_are_one_view_and_need_no_table_of_all_views(spark):
     flow = page_flow(spark.createDataFrame(hits, SCHEMA))
     assert sorted((r["from_url"] or "", r["to_url"] or "", r["n_steps"]) for r in flow.collect()) == [("", "/a", 1), ("/a", "/b", 1), ("/b", "", 1), ("/b", "/b", 1)]
     assert "keys=[user_id#" not in "".join(line for line in steps_of(flow).splitlines() if "HashAggregate" in line and "SortAggregate" not in line)
+
+
+def test_logged_out_hits_find_their_user_in_two_readings(spark, tmp_path):
+    hits = [
+        (None, 1, at("03 09:00:00")), (7, 1, at("03 10:00:00")), (5, 1, at("03 10:00:00")), (5, 1, at("03 10:00:00")), (None, 1, at("03 10:00:00")), (8, 1, at("03 10:30:00")),
+        (None, 1, at("04 10:00:00")), (None, 2, at("03 10:00:00")), (9, None, at("03 10:00:00")), (None, None, at("03 10:00:00")), (None, None, at("03 10:00:00")), (None, None, None),
+    ]
+    spark.createDataFrame(hits, "user_id long, device_id long, event_time timestamp_ntz").write.parquet(str(tmp_path / "hits"))
+    found = attributed_hits(spark.read.parquet(str(tmp_path / "hits")))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    users = [5, 7, 5, 5, 5, 8, 8, None, 9, None, None, None]
+    assert sorted(map(str, found.collect())) == sorted(str(Row(user_id=u, device_id=d, event_time=t, assigned_user_id=a)) for (u, d, t), a in zip(hits, users, strict=True))
